@@ -7,6 +7,10 @@ partition counts its rows, and a running total of those counts (one row per
 partition, a bounded broadcast) offsets the position of each row inside its
 partition. Because the natural key orders rows totally, the result depends
 only on the data, not on how it was split: rerunning gives the same keys.
+
+Range bounds are sampled, and a recomputed sample may split rows
+differently, so the tagged rows are checkpointed (written to the shared
+checkpoint folder) and both the counts and the positions read that one copy.
 """
 
 from __future__ import annotations
@@ -27,10 +31,14 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str, star
     """Add ``name``: ``start``, ``start + 1``, ... following ``order``, which must
     be unique per row."""
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_mid", _POSITION_BITS).alias("_pid"),
-        F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
+    tagged = (
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
+        .select(
+            "*",
+            F.shiftright("_mid", _POSITION_BITS).alias("_pid"),
+            F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
+        )
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
