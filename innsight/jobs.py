@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import loyalty_tier as tier_of
+from innsight.plans import analytics as an
+from innsight.plans import guests as gu
 from innsight.plans import operational as opl
 from innsight.plans import reports as rp
 from innsight.plans import warehouse as whp
-from innsight.plans.workspace import built, loaded, refreshed
-from innsight.specs import OPERATIONAL
+from innsight.plans import warehouse_checks as wc
+from innsight.plans.workspace import SECOND_RUN, built, cached, loaded, new_workspace, refreshed, remember
+from innsight.specs import GUEST_UPDATES, OPERATIONAL
 
 # ------------------------------------------------------------------ helpers
 
@@ -219,3 +222,87 @@ def bridge_after_tier_change_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_guest_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.read_operational(refreshed(spark, data_dir).op, "guests")
+
+
+# ------------------------------------------------------------------ analyses
+def room_double_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.room_double_bookings(*_op(spark, data_dir, "bookings"))
+
+
+def over_capacity_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.over_capacity_bookings(*_op(spark, data_dir, "bookings", "rooms", "room_types"))
+
+
+def daily_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.daily_availability(*_op(spark, data_dir, "rooms", "bookings"))
+
+
+def nightly_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.nightly_occupancy(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+def guest_lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.guest_lifetime_summary(*_op(spark, data_dir, "guests", "bookings"))
+
+
+def booking_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.booking_balance(*_op(spark, data_dir, "bookings", "payments"))
+
+
+def resent_booking_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = OPERATIONAL["bookings"]
+    return an.resent_booking_changes(opl.read_extract(spark, data_dir, spec), spec.columns)
+
+
+def late_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.late_bookings(opl.read_extract(spark, data_dir, OPERATIONAL["bookings"]))
+
+
+def guest_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.guest_identity_clusters(opl.read_extract(spark, data_dir, OPERATIONAL["guests"]))
+
+
+def approx_unique_guests_by_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_unique_guests_by_tier(*_wh(spark, data_dir, "fact_bookings", "dim_guest"))
+
+
+def approx_distinct_guests_per_hotel_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_distinct_guests_per_hotel_month(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+def approx_nightly_rate_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_nightly_rate_quantiles(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+def approx_frequent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_frequent_guests(*_op(spark, data_dir, "bookings"))
+
+
+# --------------------------------------------------------- warehouse checks
+def tier_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wc.tier_transitions(whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest"), SECOND_RUN)
+
+
+def scd2_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wc.scd2_integrity(whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest"))
+
+
+def reconcile_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bookings, payments = _op(spark, data_dir, "bookings", "payments")
+    fb, fp = _wh(spark, data_dir, "fact_bookings", "fact_payments")
+    return wc.reconcile_warehouse(bookings, payments, fb, fp, whp.DEFAULT_CALENDAR)
+
+
+def assign_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    (dim_guest,) = _wh(spark, data_dir, "dim_guest")
+    updates = opl.read_extract(spark, data_dir, GUEST_UPDATES)
+    return wc.keys_for_new_codes(dim_guest.select("guest_code", "guest_key"), updates, "guest_code", "guest_key")
+
+
+def insert_if_absent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = cached(spark, data_dir, "insert_if_absent")
+    if ws is None:
+        ws = new_workspace(spark, "insert-if-absent")
+        opl.load_operational(spark, data_dir, ws.op, run_id="load-1")
+        remember(spark, data_dir, "insert_if_absent", ws)
+    return gu.insert_if_absent_guests(spark, data_dir, ws.op, run_id="insert-1")
