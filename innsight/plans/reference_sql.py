@@ -13,8 +13,21 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-_PRELUDES = ("operational_tables", "booking_facts")
-_USES_FACTS = {"quarterly_revenue", "loyalty_tier_summary", "monthly_occupancy", "room_type_revenue_mix"}
+_PRELUDES = ("operational_tables", "booking_facts", "raw_rule_violations")
+_USES_FACTS = {
+    "quarterly_revenue",
+    "loyalty_tier_summary",
+    "monthly_occupancy",
+    "room_type_revenue_mix",
+    "reconcile_warehouse",
+}
+_USES_VIOLATIONS = {
+    "validate_operational",
+    "rejection_summary",
+    "check_not_null",
+    "check_value_rules",
+    "check_lengths_and_types",
+}
 
 
 def _read(name: str) -> str:
@@ -30,4 +43,6 @@ def reference_sql(name: str) -> str:
     ctes = [_read("operational_tables")]
     if name in _USES_FACTS:
         ctes.append(_read("booking_facts"))
+    if name in _USES_VIOLATIONS:
+        ctes.append(_read("raw_rule_violations"))
     return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + _read(name) + "\n) AS result"
