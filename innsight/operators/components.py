@@ -14,20 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.session import materialize
+
 
 def connected_components(edges: DataFrame, node: str, ident: str, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; ``component`` is the
     smallest node reachable through shared identifiers."""
-    edges = edges.select(node, ident).distinct().checkpoint(eager=True)
-    labels = edges.select(node).distinct().select(node, F.col(node).alias("component")).checkpoint(eager=True)
+    edges = materialize(edges.select(node, ident).distinct())
+    labels = materialize(edges.select(node).distinct().select(node, F.col(node).alias("component")))
     for _ in range(max_rounds):
         ident_min = edges.join(labels, node).groupBy(ident).agg(F.min("component").alias("_ident_min"))
-        new = (
-            edges.join(ident_min, ident)
-            .groupBy(node)
-            .agg(F.min("_ident_min").alias("component"))
-            .checkpoint(eager=True)
-        )
+        new = materialize(edges.join(ident_min, ident).groupBy(node).agg(F.min("_ident_min").alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "_old"), node).filter(
             F.col("component") < F.col("_old")
         )

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.session import materialize
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -31,14 +33,12 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str, star
     """Add ``name``: ``start``, ``start + 1``, ... following ``order``, which must
     be unique per row."""
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = (
-        ranged.withColumn("_mid", F.monotonically_increasing_id())
-        .select(
+    tagged = materialize(
+        ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
             "*",
             F.shiftright("_mid", _POSITION_BITS).alias("_pid"),
             F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
         )
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

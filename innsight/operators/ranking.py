@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.session import materialize
 from innsight.sources.raw import ORDER
 
 _POSITION_BITS = 33
@@ -30,11 +31,7 @@ def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     ``value``; rows with a NULL value rank after every non-NULL row."""
     spark = df.sparkSession
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (
-        counts.repartitionByRange(_partitions(df), F.desc(value))
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = materialize(counts.repartitionByRange(_partitions(df), F.desc(value)).withColumn("_pid", F.spark_partition_id()))
     totals = {r["_pid"]: r["_t"] for r in ranged.groupBy("_pid").agg(F.sum("_n").alias("_t")).collect()}
     offsets, running = [], 0
     for pid in sorted(totals):

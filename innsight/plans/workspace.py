@@ -20,6 +20,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from innsight.session import checkpoint_root
 from innsight.sources.store import TableStore
 
 FIRST_RUN = date(2027, 1, 1)
@@ -38,13 +39,7 @@ _BUILT: dict[tuple[str, str, str], Workspace] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder shared by all executors")
-    return root.rstrip("/")
+    return checkpoint_root(spark)
 
 
 def new_workspace(spark: SparkSession, label: str) -> Workspace:

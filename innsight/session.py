@@ -7,7 +7,9 @@ splitting (hot guests and rooms), and Arrow for the few pandas steps.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -38,3 +40,27 @@ def build_session(
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A cluster session must name one. A local-mode session without one (a
+    laptop, a test) gets a fresh temporary folder, since there every task
+    runs on this machine."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-checkpoints-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back: cuts the
+    lineage and pins results computed from sampled or nondeterministic steps.
+    Survives executor loss, unlike a cached or locally checkpointed copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
