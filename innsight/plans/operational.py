@@ -37,7 +37,8 @@ from innsight.operators.validation import (
 )
 from innsight.sources.raw import ORDER, read_raw
 from innsight.sources.store import TableStore
-from innsight.specs import LOAD_ORDER, OPERATIONAL, RAW_TABLES, TableSpec
+from innsight.plans.levels import run_levels
+from innsight.specs import LOAD_LEVELS, LOAD_ORDER, OPERATIONAL, RAW_TABLES, TableSpec
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = T.StructType(
@@ -52,7 +53,19 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def read_extract(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A raw extract typed by its spec, with omitted columns defaulted and ``_order``."""
-    return apply_defaults(read_raw(spark, data_dir, spec), spec)
+    return apply_defaults(spread(read_raw(spark, data_dir, spec)), spec)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute rows when the extract arrives in fewer splits than the
+    cluster has cores (a small file is one split), so validation and the
+    map-side aggregations run on every core. Large extracts arrive in many
+    splits and pass through untouched. ``_order`` was taken at the scan, so
+    arrival order survives the shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def normalise_times(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -93,16 +106,14 @@ def load_table(
     candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
     judged = judge_candidates(candidates, spec, stored, parents)
 
-    # Stage the judged candidates once; both the table and the quarantine read them.
-    staging = f"_staging/{run_id}/{table}"
-    store.replace(staging, judged.drop(ORDER), tag=tag)
-    staged = store.read(staging)
-
-    rejected = explode_rules(staged.filter(F.size(RULES) > 0), table, spec.key)
+    # The quarantine goes first: if the load stops between the two writes, the
+    # table is not committed and a restart redoes both. It evaluates the judged
+    # plan again, but only its key and rule columns, which Spark prunes to.
+    rejected = explode_rules(judged.filter(F.size(RULES) > 0), table, spec.key)
     quarantine = row_violations(raw, spec).unionByName(rejected).select(F.lit(run_id).alias("run_id"), "*")
     store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
 
-    accepted = normalise_times(staged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
+    accepted = normalise_times(judged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
     return store.append(table, accepted, tag=tag)
 
 
@@ -118,17 +129,14 @@ def load_operational(
     ``run_id`` names the run; restarting a stopped run with the same id skips
     tables it already committed and redoes only what is missing. A different
     id reruns the load against the stored tables (which then adds nothing).
-    ``after_table`` is called after each table commits.
+    Independent tables load together; a table starts only once its parents
+    committed. ``after_table`` is called after each table commits.
 
     Returns the audit (``table_name``, ``row_count``) and the part written per table.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    written: dict[str, str | None] = {}
-    for table in LOAD_ORDER:
-        written[table] = load_table(store, data_dir, table, run_id)
-        if after_table is not None:
-            after_table(table)
-    return audit_operational(store), written
+    written = run_levels(LOAD_LEVELS, lambda table: load_table(store, data_dir, table, run_id), after_table)
+    return audit_operational(store), {t: written[t] for t in LOAD_ORDER}
 
 
 def audit_operational(store: TableStore) -> DataFrame:

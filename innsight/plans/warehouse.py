@@ -33,8 +33,9 @@ from innsight.functions import (
     round_div,
 )
 from innsight.operators.dedupe import absent_from
-from innsight.operators.keys import assign_surrogate_keys
+from innsight.operators.keys import assign_surrogate_keys, assign_unique_keys
 from innsight.operators.scd2 import scd2_merge
+from innsight.plans.levels import run_levels
 from innsight.plans.operational import read_operational
 from innsight.sources.store import TableStore
 from innsight.specs import WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
@@ -52,6 +53,21 @@ class Calendar:
 DEFAULT_CALENDAR = Calendar()
 OUTSIDE_CALENDAR = "facts_outside_calendar"
 
+# Build order: each level reads only tables written by earlier levels.
+BUILD_LEVELS: tuple[tuple[str, ...], ...] = (
+    (
+        "dim_date",
+        "dim_location",
+        "dim_room_type",
+        "dim_guest",
+        "dim_booking_status",
+        "dim_payment_method",
+        OUTSIDE_CALENDAR,
+    ),
+    ("dim_hotel", "bridge_booking_guests"),
+    ("fact_bookings", "fact_payments"),
+)
+
 
 def read_warehouse(store: TableStore, table: str) -> DataFrame:
     return store.read(table, WAREHOUSE_SCHEMAS[table])
@@ -242,7 +258,7 @@ def fact_booking_rows(
             .alias("avg_price_per_night"),
         )
     )
-    return assign_surrogate_keys(rows, ["booking_code"], "booking_fact_id", existing)
+    return assign_unique_keys(rows, "booking_fact_id", existing)
 
 
 def payments_in_calendar(payments: DataFrame, calendar: Calendar) -> DataFrame:
@@ -285,7 +301,7 @@ def fact_payment_rows(
             F.when(F.col("is_refund"), -F.col("amount")).otherwise(F.col("amount")).alias("net_amount"),
         )
     )
-    return assign_surrogate_keys(rows, ["payment_code"], "payment_fact_id", existing)
+    return assign_unique_keys(rows, "payment_fact_id", existing)
 
 
 # ------------------------------------------------------------------- build
@@ -304,48 +320,27 @@ def build_warehouse(
     run_id = run_id or uuid.uuid4().hex[:12]
     tag = f"run-{run_id}"
 
-    def done(table: str) -> None:
-        if after_table is not None:
-            after_table(table)
-
-    def append(table: str, build: Callable[[], DataFrame]) -> None:
-        if not wh.has_tag(table, tag):
-            wh.append(table, build().select(*WAREHOUSE_SCHEMAS[table].names), tag=tag)
-        done(table)
-
     def opr(table: str) -> DataFrame:
         return read_operational(op, table)
 
     def whr(table: str) -> DataFrame:
         return read_warehouse(wh, table)
 
-    append("dim_date", lambda: dim_date_rows(spark, calendar, _existing(wh, "dim_date")))
-    append("dim_location", lambda: dim_location_rows(opr("cities"), opr("countries"), _existing(wh, "dim_location")))
-    append(
-        "dim_hotel",
-        lambda: dim_hotel_rows(opr("hotels"), opr("hotel_categories"), whr("dim_location"), _existing(wh, "dim_hotel")),
-    )
-    append("dim_room_type", lambda: dim_room_type_rows(opr("room_types"), _existing(wh, "dim_room_type")))
-    if not wh.has_tag("dim_guest", tag):
-        snapshot = dim_guest_snapshot(opr("guests"), opr("countries"), _existing(wh, "dim_guest"), as_of)
-        wh.replace("dim_guest", snapshot.select(*WAREHOUSE_SCHEMAS["dim_guest"].names), tag=tag)
-    done("dim_guest")
-    append(
-        "dim_booking_status",
-        lambda: dim_booking_status_rows(opr("booking_statuses"), _existing(wh, "dim_booking_status")),
-    )
-    append(
-        "dim_payment_method", lambda: dim_payment_method_rows(opr("payments"), _existing(wh, "dim_payment_method"))
-    )
-    append(
-        "bridge_booking_guests",
-        lambda: bridge_rows(opr("bookings"), whr("dim_guest"), _existing(wh, "bridge_booking_guests")),
-    )
-    if not wh.has_tag(OUTSIDE_CALENDAR, tag):
-        wh.replace(OUTSIDE_CALENDAR, bookings_outside_calendar(opr("bookings"), calendar), tag=tag)
-    append(
-        "fact_bookings",
-        lambda: fact_booking_rows(
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "dim_date": lambda: dim_date_rows(spark, calendar, _existing(wh, "dim_date")),
+        "dim_location": lambda: dim_location_rows(opr("cities"), opr("countries"), _existing(wh, "dim_location")),
+        "dim_hotel": lambda: dim_hotel_rows(
+            opr("hotels"), opr("hotel_categories"), whr("dim_location"), _existing(wh, "dim_hotel")
+        ),
+        "dim_room_type": lambda: dim_room_type_rows(opr("room_types"), _existing(wh, "dim_room_type")),
+        "dim_booking_status": lambda: dim_booking_status_rows(
+            opr("booking_statuses"), _existing(wh, "dim_booking_status")
+        ),
+        "dim_payment_method": lambda: dim_payment_method_rows(opr("payments"), _existing(wh, "dim_payment_method")),
+        "bridge_booking_guests": lambda: bridge_rows(
+            opr("bookings"), whr("dim_guest"), _existing(wh, "bridge_booking_guests")
+        ),
+        "fact_bookings": lambda: fact_booking_rows(
             opr("bookings"),
             opr("rooms"),
             whr("dim_hotel"),
@@ -355,10 +350,7 @@ def build_warehouse(
             _existing(wh, "fact_bookings"),
             calendar,
         ),
-    )
-    append(
-        "fact_payments",
-        lambda: fact_payment_rows(
+        "fact_payments": lambda: fact_payment_rows(
             opr("payments"),
             opr("bookings"),
             opr("rooms"),
@@ -368,7 +360,24 @@ def build_warehouse(
             _existing(wh, "fact_payments"),
             calendar,
         ),
-    )
+    }
+
+    def step(table: str) -> None:
+        if wh.has_tag(table, tag):
+            return
+        if table == "dim_guest":
+            snapshot = dim_guest_snapshot(opr("guests"), opr("countries"), _existing(wh, "dim_guest"), as_of)
+            wh.replace("dim_guest", snapshot.select(*WAREHOUSE_SCHEMAS["dim_guest"].names), tag=tag)
+        elif table == OUTSIDE_CALENDAR:
+            wh.replace(OUTSIDE_CALENDAR, bookings_outside_calendar(opr("bookings"), calendar), tag=tag)
+        else:
+            wh.append(table, builders[table]().select(*WAREHOUSE_SCHEMAS[table].names), tag=tag)
+
+    def done(table: str) -> None:
+        if after_table is not None and table != OUTSIDE_CALENDAR:
+            after_table(table)
+
+    run_levels(BUILD_LEVELS, step, done)
     return audit_warehouse(wh)
 
 

@@ -288,6 +288,16 @@ LOAD_ORDER: tuple[str, ...] = (
     "payments",
 )
 
+# The same order grouped into levels whose tables depend only on earlier levels.
+LOAD_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("countries", "hotel_categories", "room_types", "booking_statuses"),
+    ("cities", "guests"),
+    ("hotels",),
+    ("rooms",),
+    ("bookings",),
+    ("payments",),
+)
+
 # The later guest extract has the shape and rules of guests.
 GUEST_UPDATES = TableSpec(
     "guest_updates",
