@@ -13,11 +13,23 @@ from innsight.functions import loyalty_tier as tier_of
 from innsight.plans import analytics as an
 from innsight.plans import guests as gu
 from innsight.plans import operational as opl
+from innsight.plans import recovery, refresh
 from innsight.plans import reports as rp
 from innsight.plans import warehouse as whp
 from innsight.plans import warehouse_checks as wc
-from innsight.plans.workspace import SECOND_RUN, built, cached, loaded, new_workspace, refreshed, remember
+from innsight.plans.workspace import (
+    FIRST_RUN,
+    SECOND_RUN,
+    built,
+    cached,
+    loaded,
+    new_workspace,
+    refreshed,
+    remember,
+    shared_root,
+)
 from innsight.specs import GUEST_UPDATES, OPERATIONAL
+from innsight.streaming import loaders as st
 
 # ------------------------------------------------------------------ helpers
 
@@ -306,3 +318,147 @@ def insert_if_absent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame
         opl.load_operational(spark, data_dir, ws.op, run_id="load-1")
         remember(spark, data_dir, "insert_if_absent", ws)
     return gu.insert_if_absent_guests(spark, data_dir, ws.op, run_id="insert-1")
+
+
+# ------------------------------------------------------ drills and nightly run
+_RESULTS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def _once(spark: SparkSession, data_dir: str, name: str, run) -> DataFrame:
+    """Run a drill once per application and extract folder; later calls reuse its result."""
+    key = (shared_root(spark), data_dir, name)
+    if key not in _RESULTS:
+        _RESULTS[key] = run(new_workspace(spark, name.replace("_", "-")))
+    return _RESULTS[key]
+
+
+def rerun_load_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice on the same extracts: the second run adds no rows."""
+    return _once(spark, data_dir, "rerun_load", lambda ws: recovery.rerun_load(spark, data_dir, ws))
+
+
+def resume_load_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the load while it writes bookings, restart it, and audit the tables."""
+    return _once(spark, data_dir, "resume_load", lambda ws: recovery.resume_load(spark, data_dir, ws))
+
+
+def resume_build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the warehouse build while it writes booking facts, restart it, and audit it."""
+    return _once(
+        spark, data_dir, "resume_build", lambda ws: recovery.resume_build(spark, data_dir, ws, FIRST_RUN)
+    )
+
+
+def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, build as of the first run date, publish the ten reports; their row counts."""
+    return _once(
+        spark,
+        data_dir,
+        "nightly_refresh",
+        lambda ws: refresh.nightly_refresh(spark, data_dir, f"{ws.root}/nightly", FIRST_RUN),
+    )
+
+
+# ---------------------------------------------------------------- streaming
+_PARENTS_OF_BOOKINGS = ("countries", "cities", "hotel_categories", "hotels", "room_types", "rooms", "guests",
+                        "booking_statuses")
+
+
+def stream_load_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parents loaded in batch; raw bookings streamed into the operational table."""
+
+    def run(ws):
+        opl.load_operational(spark, data_dir, ws.op, run_id="load-1", tables=_PARENTS_OF_BOOKINGS)
+        return st.stream_load(spark, data_dir, "bookings", ws.op, f"{ws.root}/_streams/bookings")
+
+    return _once(spark, data_dir, "stream_load_bookings", run)
+
+
+def stream_load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and parents loaded in batch; raw payments streamed into the operational table."""
+
+    def run(ws):
+        opl.load_operational(spark, data_dir, ws.op, run_id="load-1", tables=(*_PARENTS_OF_BOOKINGS, "bookings"))
+        return st.stream_load(spark, data_dir, "payments", ws.op, f"{ws.root}/_streams/payments")
+
+    return _once(spark, data_dir, "stream_load_payments", run)
+
+
+def stream_fact_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment facts appended batch by batch from the payment stream, with natural keys."""
+    base = built(spark, data_dir)
+
+    def run(ws):
+        facts = st.stream_payment_facts(spark, data_dir, base.op, base.wh, ws.op, f"{ws.root}/_streams/facts")
+        return st.payment_facts_with_natural_keys(
+            facts,
+            whp.read_warehouse(base.wh, "dim_hotel"),
+            whp.read_warehouse(base.wh, "dim_guest"),
+            whp.read_warehouse(base.wh, "dim_payment_method"),
+        )
+
+    return _once(spark, data_dir, "stream_fact_payments", run)
+
+
+def stream_monthly_hotel_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per hotel name kept up to date as bookings stream in."""
+
+    def run(ws):
+        opl.load_operational(spark, data_dir, ws.op, run_id="load-1", tables=_PARENTS_OF_BOOKINGS)
+        rooms, hotels = opl.read_operational(ws.op, "rooms"), opl.read_operational(ws.op, "hotels")
+
+        def fold(delta, epoch):
+            partial = st.monthly_revenue_partials(delta, rooms, hotels)
+            st.fold_into(ws.wh, "monthly_hotel_revenue", partial, ["hotel_name", "booking_month"], epoch)
+
+        st.stream_load(spark, data_dir, "bookings", ws.op, f"{ws.root}/_streams/bookings", after_commit=fold)
+        return st.monthly_revenue_view(ws.wh.read("monthly_hotel_revenue"))
+
+    return _once(spark, data_dir, "stream_monthly_hotel_revenue", run)
+
+
+def stream_payment_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net revenue and refunds per method kept up to date as payments stream in."""
+    base = built(spark, data_dir)
+    dim_date = whp.read_warehouse(base.wh, "dim_date")
+    dim_method = whp.read_warehouse(base.wh, "dim_payment_method")
+
+    def run(ws):
+        def fold(delta, epoch):
+            partial = st.payment_trend_partials(delta, dim_date, dim_method)
+            st.fold_into(ws.wh, "payment_trends", partial, ["year", "month_name", "month_num", "method_name"], epoch)
+
+        st.stream_payment_facts(
+            spark, data_dir, base.op, base.wh, ws.op, f"{ws.root}/_streams/facts", after_facts=fold
+        )
+        return ws.wh.read("payment_trends").select(
+            "year",
+            "month_name",
+            "month_num",
+            "method_name",
+            F.col("transaction_count").cast("long").alias("transaction_count"),
+            F.col("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
+            F.col("refunded").cast("decimal(22,2)").alias("refunded"),
+        )
+
+    return _once(spark, data_dir, "stream_payment_trends", run)
+
+
+def stream_guest_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later guest extract applied as a stream of upserts to the loaded guests."""
+    base = loaded(spark, data_dir)
+
+    def run(ws):
+        return st.stream_guest_upserts(spark, data_dir, base.op, ws.op, f"{ws.root}/_streams/guests")
+
+    return _once(spark, data_dir, "stream_guest_upserts", run)
+
+
+def stream_daily_net_revenue_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net payment revenue per hotel, closing days after a three-day lateness allowance."""
+    base = loaded(spark, data_dir)
+
+    def run(ws):
+        return st.daily_net_revenue_watermarked(spark, data_dir, base.op, ws.op, f"{ws.root}/_streams/daily")
+
+    return _once(spark, data_dir, "stream_daily_net_revenue", run)

@@ -17,7 +17,7 @@ rows, and restarting a stopped load finishes exactly the missing work.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from innsight.operators.validation import (
     row_violations,
     with_row_rules,
 )
-from innsight.sources.raw import ORDER, read_raw
+from innsight.sources.raw import read_raw
 from innsight.sources.store import TableStore
 from innsight.plans.levels import run_levels
 from innsight.specs import LOAD_LEVELS, LOAD_ORDER, OPERATIONAL, RAW_TABLES, TableSpec
@@ -94,14 +94,29 @@ def load_table(
 ) -> str | None:
     """Load one extract into ``store``; returns the committed part (None when
     the table was already complete for this run)."""
-    spark = store.spark
-    spec = OPERATIONAL[table]
     tag = f"run-{run_id}"
     if store.has_tag(table, tag):
         return None
-    raw = read_extract(spark, data_dir, spec)
+    raw = read_extract(store.spark, data_dir, OPERATIONAL[table])
+    return commit_batch(store, table, raw, run_id, tag)
+
+
+def commit_batch(
+    store: TableStore,
+    table: str,
+    raw: DataFrame,
+    run_id: str,
+    tag: str,
+    parents_store: TableStore | None = None,
+) -> str | None:
+    """Judge a batch of raw rows (with ``_order``) against what ``store``
+    holds, quarantine the rejected rows and append the accepted ones, both
+    under ``tag`` so a replayed batch commits nothing twice. Parents are read
+    from ``parents_store`` (default: ``store``). Returns the committed part."""
+    spec = OPERATIONAL[table]
+    parents_store = parents_store or store
     stored = read_operational(store, table) if store.exists(table) else None
-    parents = {ref.parent: read_operational(store, ref.parent) for ref in spec.references}
+    parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
     candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
     judged = judge_candidates(candidates, spec, stored, parents)
@@ -123,6 +138,7 @@ def load_operational(
     store: TableStore,
     run_id: str | None = None,
     after_table: Callable[[str], None] | None = None,
+    tables: Collection[str] | None = None,
 ) -> tuple[DataFrame, dict[str, str | None]]:
     """Load the ten extracts of ``data_dir`` into ``store``, parents first.
 
@@ -132,11 +148,15 @@ def load_operational(
     Independent tables load together; a table starts only once its parents
     committed. ``after_table`` is called after each table commits.
 
+    ``tables`` restricts the load to some tables (their parents must be loaded).
+
     Returns the audit (``table_name``, ``row_count``) and the part written per table.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    written = run_levels(LOAD_LEVELS, lambda table: load_table(store, data_dir, table, run_id), after_table)
-    return audit_operational(store), {t: written[t] for t in LOAD_ORDER}
+    wanted = set(tables or LOAD_ORDER)
+    levels = [tuple(t for t in level if t in wanted) for level in LOAD_LEVELS]
+    written = run_levels([lv for lv in levels if lv], lambda t: load_table(store, data_dir, t, run_id), after_table)
+    return audit_operational(store), {t: written[t] for t in LOAD_ORDER if t in written}
 
 
 def audit_operational(store: TableStore) -> DataFrame:

@@ -18,6 +18,7 @@ and object stores.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,6 +35,9 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Optional hook applied to every DataFrame before it is written; recovery
+        # drills use it to stop a write part way.
+        self.before_write: Callable[[str, DataFrame], DataFrame] | None = None
 
     # ------------------------------------------------------------ listing
     def table_path(self, table: str) -> str:
@@ -93,7 +97,7 @@ class TableStore:
         if tag is not None and self.has_tag(table, tag):
             return None
         path = self._next_part(table, "delta", tag)
-        df.write.mode("errorifexists").parquet(path)
+        self._write(table, df, path)
         return path
 
     def replace(self, table: str, df: DataFrame, tag: str | None = None) -> str | None:
@@ -101,9 +105,14 @@ class TableStore:
         if tag is not None and self.has_tag(table, tag):
             return None
         path = self._next_part(table, "base", tag)
-        df.write.mode("errorifexists").parquet(path)
+        self._write(table, df, path)
         return path
 
+    def _write(self, table: str, df: DataFrame, path: str) -> None:
+        if self.before_write is not None:
+            df = self.before_write(table, df)
+        df.write.mode("errorifexists").parquet(path)
+
     # ------------------------------------------------------------ markers
     def write_marker(self, relative: str, text: str = "") -> str:
         """Create a small file (a publish marker or pointer) under the root."""
