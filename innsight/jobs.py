@@ -13,7 +13,7 @@ from innsight.functions import loyalty_tier as tier_of
 from innsight.plans import analytics as an
 from innsight.plans import guests as gu
 from innsight.plans import operational as opl
-from innsight.plans import recovery, refresh
+from innsight.plans import modeling, recovery, refresh
 from innsight.plans import reports as rp
 from innsight.plans import warehouse as whp
 from innsight.plans import warehouse_checks as wc
@@ -462,3 +462,21 @@ def stream_daily_net_revenue_watermarked_job(spark: SparkSession, data_dir: str)
         return st.daily_net_revenue_watermarked(spark, data_dir, base.op, ws.op, f"{ws.root}/_streams/daily")
 
     return _once(spark, data_dir, "stream_daily_net_revenue", run)
+
+
+# ----------------------------------------------------------------- modeling
+def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of bookings made from 2026 on, by a model trained on earlier ones."""
+    ws = loaded(spark, data_dir)
+
+    def run(_):
+        bookings, rooms = opl.read_operational(ws.op, "bookings"), opl.read_operational(ws.op, "rooms")
+        scored, _, _ = modeling.cancellation_risk(bookings, rooms, model_path=f"{ws.root}/models/cancellation")
+        return scored
+
+    return _once(spark, data_dir, "cancellation_risk_model", run)
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights sold per hotel forecast for the three months after the latest booking."""
+    return modeling.demand_forecast(*_op(spark, data_dir, "bookings", "rooms"))
