@@ -136,13 +136,10 @@ def late_bookings(raw_bookings: DataFrame, allowance_hours: int = 24) -> DataFra
     already received, with the gap in whole seconds."""
     rows = raw_bookings.filter(F.col("booked_at").isNotNull()).select("booking_code", "booked_at", ORDER)
     scanned = running_max_before(rows, "booked_at", "_latest_before")
-    gap_seconds = F.floor(
-        (F.unix_micros(F.col("_latest_before").cast("timestamp")) - F.unix_micros(F.col("booked_at").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("long")
-    return scanned.select("booking_code", "booked_at", gap_seconds.alias("lateness_seconds")).filter(
-        F.col("lateness_seconds") > allowance_hours * 3600
-    ).select("booking_code", "booked_at", "lateness_seconds")
+    gap_micros = F.timestamp_diff("MICROSECOND", F.col("booked_at"), F.col("_latest_before"))
+    return scanned.filter(gap_micros > F.lit(allowance_hours * 3600 * 1_000_000)).select(
+        "booking_code", "booked_at", F.floor(gap_micros / F.lit(1_000_000)).cast("long").alias("lateness_seconds")
+    )
 
 
 def guest_identity_clusters(raw_guests: DataFrame) -> DataFrame:
@@ -167,23 +164,30 @@ def guest_identity_clusters(raw_guests: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------- approximate
-def approx_unique_guests_by_tier(fact_bookings: DataFrame, dim_guest: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct guests per tier, with exact booking counts."""
+def _hll_distinct(column: str, lg_k: int) -> F.Column:
+    """HyperLogLog sketch estimate (Apache DataSketches): exact while a group
+    holds few values, relative standard error about 1.04 / sqrt(2^lg_k) beyond.
+    Sketches only grow as a group does, and merge across partitions."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_unique_guests_by_tier(fact_bookings: DataFrame, dim_guest: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Sketch estimate of distinct guests per tier, with exact booking counts."""
     per_key = fact_bookings.groupBy("guest_key").agg(F.count(F.lit(1)).alias("_n"))
     tiered = per_key.join(dim_guest.select("guest_key", "guest_code", "loyalty_tier"), "guest_key")
     return tiered.groupBy("loyalty_tier").agg(
-        F.approx_count_distinct("guest_code", rsd).cast("double").alias("est_unique_guests"),
+        _hll_distinct("guest_code", lg_k).alias("est_unique_guests"),
         F.sum("_n").cast("long").alias("total_bookings"),
     )
 
 
-def approx_distinct_guests_per_hotel_month(bookings: DataFrame, rooms: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct guests per hotel and check-in month."""
+def approx_distinct_guests_per_hotel_month(bookings: DataFrame, rooms: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct guests per hotel and check-in month."""
     rows = bookings.select("room_id", "guest_code", F.trunc("check_in_date", "month").alias("check_in_month")).join(
         rooms.select("room_id", "hotel_code"), "room_id"
     )
     return rows.groupBy("hotel_code", "check_in_month").agg(
-        F.approx_count_distinct("guest_code", rsd).cast("double").alias("est_guests"),
+        _hll_distinct("guest_code", lg_k).alias("est_guests"),
         F.count(F.lit(1)).alias("bookings"),
     )
 
