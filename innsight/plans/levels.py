@@ -13,7 +13,7 @@ def run_levels(
     levels: Sequence[Sequence[str]],
     step: Callable[[str], object],
     after: Callable[[str], None] | None = None,
-    max_parallel: int = 4,
+    max_parallel: int = 8,
 ) -> dict[str, object]:
     results: dict[str, object] = {}
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:

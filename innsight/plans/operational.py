@@ -22,6 +22,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from innsight.operators.dedupe import absent_from, first_per_key
 from innsight.operators.validation import (
@@ -119,17 +120,19 @@ def commit_batch(
     parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
     candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
-    judged = judge_candidates(candidates, spec, stored, parents)
-
-    # The quarantine goes first: if the load stops between the two writes, the
-    # table is not committed and a restart redoes both. It evaluates the judged
-    # plan again, but only its key and rule columns, which Spark prunes to.
-    rejected = explode_rules(judged.filter(F.size(RULES) > 0), table, spec.key)
-    quarantine = row_violations(raw, spec).unionByName(rejected).select(F.lit(run_id).alias("run_id"), "*")
-    store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
-
-    accepted = normalise_times(judged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
-    return store.append(table, accepted, tag=tag)
+    # Both writes below read the judged rows; keep them cached between the two
+    # (a lost cached block is recomputed from the deterministic plan).
+    judged = judge_candidates(candidates, spec, stored, parents).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The quarantine goes first: if the load stops between the two writes,
+        # the table is not committed and a restart redoes both.
+        rejected = explode_rules(judged.filter(F.size(RULES) > 0), table, spec.key)
+        quarantine = row_violations(raw, spec).unionByName(rejected).select(F.lit(run_id).alias("run_id"), "*")
+        store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
+        accepted = normalise_times(judged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
+        return store.append(table, accepted, tag=tag)
+    finally:
+        judged.unpersist()
 
 
 def load_operational(
