@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.plans import reports as rp
-from innsight.plans.operational import audit_operational, load_operational, read_operational
+from innsight.plans.operational import load_operational, read_operational
 from innsight.plans.warehouse import build_warehouse, read_warehouse
 from innsight.sources.store import TableStore
+from innsight.specs import FILE_SORT
 
 REPORTS = (
     "monthly_hotel_revenue",
@@ -68,7 +69,8 @@ def nightly_refresh(
     """Run the whole night and return ``(report_name, row_count)`` of the published reports."""
     run_id = run_id or uuid.uuid4().hex[:8]
     out = out_dir.rstrip("/")
-    op, wh = TableStore(spark, f"{out}/operational"), TableStore(spark, f"{out}/warehouse")
+    op = TableStore(spark, f"{out}/operational", FILE_SORT)
+    wh = TableStore(spark, f"{out}/warehouse", FILE_SORT)
     run_folder = f"run-{run_date}-{run_id}"
     published = TableStore(spark, f"{out}/reports/{run_folder}")
 

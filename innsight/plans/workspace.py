@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from innsight.session import checkpoint_root
 from innsight.sources.store import TableStore
+from innsight.specs import FILE_SORT
 
 FIRST_RUN = date(2027, 1, 1)
 SECOND_RUN = date(2027, 2, 1)
@@ -44,7 +45,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> Workspace:
     root = f"{shared_root(spark)}/innsight/{label}-{uuid.uuid4().hex[:10]}"
-    return Workspace(root, TableStore(spark, f"{root}/operational"), TableStore(spark, f"{root}/warehouse"))
+    return Workspace(
+        root,
+        TableStore(spark, f"{root}/operational", FILE_SORT),
+        TableStore(spark, f"{root}/warehouse", FILE_SORT),
+    )
 
 
 def cached(spark: SparkSession, data_dir: str, sequence: str) -> Workspace | None:

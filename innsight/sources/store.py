@@ -29,7 +29,7 @@ _PART = re.compile(r"^part-(\d{6})-(base|delta)(?:-(.+))?$")
 class TableStore:
     """Tables under one root folder, each a sequence of committed parts."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_sort: dict[str, tuple[str, ...]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
@@ -38,6 +38,8 @@ class TableStore:
         # Optional hook applied to every DataFrame before it is written; recovery
         # drills use it to stop a write part way.
         self.before_write: Callable[[str, DataFrame], DataFrame] | None = None
+        # Per table, columns to sort rows by inside each written file.
+        self.file_sort = dict(file_sort or {})
 
     # ------------------------------------------------------------ listing
     def table_path(self, table: str) -> str:
@@ -111,6 +113,9 @@ class TableStore:
     def _write(self, table: str, df: DataFrame, path: str) -> None:
         if self.before_write is not None:
             df = self.before_write(table, df)
+        sort = self.file_sort.get(table)
+        if sort:
+            df = df.sortWithinPartitions(*sort)
         df.write.mode("errorifexists").parquet(path)
 
     # ------------------------------------------------------------ markers

@@ -274,6 +274,15 @@ OPERATIONAL: dict[str, TableSpec] = {
     ),
 }
 
+# Columns each stored part is sorted by within its files, so Parquet min/max
+# statistics let date-range queries skip row groups.
+FILE_SORT: dict[str, tuple[str, ...]] = {
+    "bookings": ("check_in_date",),
+    "payments": ("payment_date",),
+    "fact_bookings": ("check_in_date_key",),
+    "fact_payments": ("payment_date_key",),
+}
+
 # Parents before children: the order in which the operational tables load.
 LOAD_ORDER: tuple[str, ...] = (
     "countries",
