@@ -113,3 +113,10 @@ def coverage_by_night(
         F.col("units_covered").cast("long").alias("units_covered"),
         F.col("stays").cast("long").alias("stays"),
     )
+
+
+def date_spine(spark, start: date, end: date, name: str = "d") -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included, generated on
+    the executors by ``spark.range`` rather than listed on the driver."""
+    n_days = (end - start).days + 1
+    return spark.range(n_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))

@@ -33,6 +33,7 @@ from innsight.functions import (
     round_div,
 )
 from innsight.operators.dedupe import absent_from
+from innsight.operators.intervals import date_spine
 from innsight.operators.keys import assign_surrogate_keys, assign_unique_keys
 from innsight.operators.scd2 import scd2_merge
 from innsight.plans.levels import run_levels
@@ -80,8 +81,7 @@ def _existing(store: TableStore, table: str) -> DataFrame | None:
 # ---------------------------------------------------------------- dimensions
 def dim_date_rows(spark: SparkSession, calendar: Calendar, existing: DataFrame | None) -> DataFrame:
     """One row per calendar day, generated by ``spark.range`` on the executors."""
-    n_days = (calendar.end - calendar.start).days + 1
-    days = spark.range(n_days).select(F.date_add(F.lit(calendar.start), F.col("id").cast("int")).alias("d"))
+    days = date_spine(spark, calendar.start, calendar.end)
     sh = T.ShortType()
     rows = days.select(
         date_key("d").alias("date_key"),

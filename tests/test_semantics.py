@@ -11,7 +11,7 @@ from innsight.functions import loyalty_tier
 from innsight.plans import reports as rp
 from innsight.plans.guests import upsert_guest_updates
 from innsight.plans.operational import load_operational, quarantined, read_operational
-from innsight.plans.warehouse import build_warehouse, read_warehouse
+from innsight.plans.warehouse import Calendar, build_warehouse, read_warehouse
 from innsight.sources.store import TableStore
 from tests.extracts import base_tables, booking, payment, write_extracts
 
@@ -217,3 +217,39 @@ def test_top_guests_ranks_spend_then_code(spark, count, expected):
     assert out[2].lifetime_spend is None and out[2].last_stay is None
     assert out[0].guest_name == "Ann Ash" and out[1].country_name is None
     assert expected == ["B1"]
+
+
+def test_calendar_names_and_iso_parts(spark):
+    from innsight.plans.warehouse import dim_date_rows
+
+    cal = Calendar(date(2023, 1, 1), date(2023, 1, 2))
+    rows = {r.full_date: r for r in dim_date_rows(spark, cal, None).collect()}
+    first = rows[date(2023, 1, 1)]
+    assert (first.date_key, first.day_of_week, first.week_of_year, first.year) == (20230101, 7, 52, 2023)
+    assert first.is_weekend and not first.is_holiday
+    assert first.day_name == "Sunday   " and first.month_name == "January  "
+    assert len(first.day_name) == len(first.month_name) == 9
+    assert rows[date(2023, 1, 2)].day_of_week == 1 and not rows[date(2023, 1, 2)].is_weekend
+
+
+def test_later_payment_binds_to_the_new_guest_version(spark):
+    t = base_tables()
+    t["bookings"] = [booking("B2", "G2", 2, date(2024, 3, 1), date(2024, 3, 2), "100.00")]
+    t["payments"] = [payment("P1", "B2", "100.00")]
+    t["guest_updates"] = [("G2", "Bo", "Birch", "bo@example.test", None, None, None, 5000, datetime(2022, 1, 1))]
+    src, op, wh = _fresh(spark, t)
+    load_operational(spark, src, op, run_id="r1")
+    build_warehouse(op, wh, date(2027, 1, 1), run_id="b1")
+    old_key = read_warehouse(wh, "dim_guest").filter("guest_code = 'G2'").first().guest_key
+    upsert_guest_updates(spark, src, op, run_id="u1")
+    # A new payment arrives for the old booking before the second build.
+    t2 = dict(t)
+    t2["payments"] = t["payments"] + [payment("P2", "B2", "5.00")]
+    write_extracts(spark, src.rsplit("/", 1)[0] + "/in2", t2)
+    load_operational(spark, src.rsplit("/", 1)[0] + "/in2", op, run_id="r2", tables=["payments"])
+    build_warehouse(op, wh, date(2027, 2, 1), run_id="b2")
+    new_key = read_warehouse(wh, "dim_guest").filter("guest_code = 'G2' AND is_current").first().guest_key
+    facts = {r.payment_code: r.guest_key for r in read_warehouse(wh, "fact_payments").collect()}
+    assert old_key != new_key
+    assert facts == {"P1": old_key, "P2": new_key}
+    assert read_warehouse(wh, "fact_bookings").first().guest_key == old_key
