@@ -49,6 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     laptop, a test) gets a fresh temporary folder, since there every task
     runs on this machine."""
     sc = spark.sparkContext
+    local_defaults(spark)
     root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
@@ -64,3 +65,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Survives executor loss, unlike a cached or locally checkpointed copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_defaults(spark: SparkSession) -> None:
+    """In local mode, size shuffles to the local cores when the user left
+    ``spark.sql.shuffle.partitions`` at Spark's default: 200 partitions for a
+    few cores mostly buys task overhead (and 200 state stores per streaming
+    aggregation). A cluster session keeps whatever it was given."""
+    sc = spark.sparkContext
+    key = "spark.sql.shuffle.partitions"
+    if not sc.master.startswith("local") or sc.getConf().contains(key):
+        return
+    if spark.conf.get(key) == "200":
+        spark.conf.set(key, str(max(1, sc.defaultParallelism)))
