@@ -480,3 +480,8 @@ def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights sold per hotel forecast for the three months after the latest booking."""
     return modeling.demand_forecast(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+def revpar_by_hotel_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy, ADR and RevPAR per hotel and calendar month, nights split across month ends."""
+    return an.revpar_by_hotel_month(*_op(spark, data_dir, "bookings", "rooms"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innsight.functions import as_decimal, percent, round_div
 from innsight.operators.components import connected_components
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
 from innsight.operators.ranking import rank_desc, running_max_before
@@ -212,3 +213,75 @@ def approx_frequent_guests(bookings: DataFrame, support: float = 0.01, error: fl
     """Guests holding more than ``support`` of all bookings, with estimated counts."""
     found = frequent_items(bookings.select("guest_code"), "guest_code", support, error)
     return found.select("guest_code", F.col("est_count").alias("est_bookings"), "est_share")
+
+
+def revpar_by_hotel_month(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Standard hotel KPIs per hotel and calendar month, counting each night of
+    each live stay in the month it falls in (a stay over a month end is split)
+    and spreading the stay's price over its nights in whole cents.
+
+    available_room_nights = active rooms x days in the month; room_nights_sold
+    = stay-nights in the month; revenue = allocated price; occupancy_pct,
+    adr (revenue per room-night sold) and revpar (revenue per available
+    room-night) follow. A stay touches one row per month it spans, so the work
+    grows with months spanned, not with nights."""
+    stays = live(bookings).filter(F.col("check_out_date") > F.col("check_in_date")).select(
+        "room_id",
+        "check_in_date",
+        "check_out_date",
+        F.col("total_price"),
+        F.datediff("check_out_date", "check_in_date").alias("_stay_nights"),
+    )
+    months = stays.select(
+        "*",
+        F.explode(
+            F.sequence(
+                F.trunc("check_in_date", "month"),
+                F.trunc(F.date_sub("check_out_date", 1), "month"),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("month"),
+    )
+    # Whole cents per stay-month by cumulative floor, so a stay's months add
+    # up exactly to its price: cents * nights_through_month // stay_nights
+    # minus the same for the nights before the month.
+    before = F.datediff(F.greatest(F.col("check_in_date"), F.col("month")), F.col("check_in_date"))
+    through = F.datediff(F.least(F.col("check_out_date"), F.add_months(F.col("month"), 1)), F.col("check_in_date"))
+    per_room_month = months.select(
+        "room_id",
+        "month",
+        (through - before).alias("_nights"),
+        (F.col("total_price") * 100).cast("long").alias("_cents"),
+        before.alias("_before"),
+        through.alias("_through"),
+        "_stay_nights",
+    ).select(
+        "room_id",
+        "month",
+        "_nights",
+        (
+            F.expr("(_cents * _through) div _stay_nights") - F.expr("(_cents * _before) div _stay_nights")
+        ).alias("_alloc_cents"),
+    )
+    active = rooms.filter(F.col("is_active")).groupBy("hotel_code").agg(F.count(F.lit(1)).alias("_active"))
+    sold = (
+        per_room_month.join(rooms.select("room_id", "hotel_code"), "room_id")
+        .groupBy("hotel_code", "month")
+        .agg(F.sum("_nights").alias("room_nights_sold"), F.sum("_alloc_cents").alias("_cents"))
+    )
+    days = F.datediff(F.add_months(F.col("month"), 1), F.col("month"))
+    out = sold.join(active, "hotel_code").select(
+        "hotel_code",
+        "month",
+        (F.col("_active") * days).cast("long").alias("available_room_nights"),
+        F.col("room_nights_sold").cast("long").alias("room_nights_sold"),
+        (F.col("_cents").cast(T.DecimalType(22, 0)) / 100).cast(T.DecimalType(22, 2)).alias("revenue"),
+    )
+    return out.select(
+        "*",
+        percent(as_decimal("room_nights_sold"), as_decimal("available_room_nights"), 1)
+        .cast(T.DecimalType(20, 1))
+        .alias("occupancy_pct"),
+        round_div("revenue", as_decimal("room_nights_sold"), 2).cast(T.DecimalType(20, 2)).alias("adr"),
+        round_div("revenue", as_decimal("available_room_nights"), 2).cast(T.DecimalType(20, 2)).alias("revpar"),
+    )
