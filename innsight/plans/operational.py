@@ -52,9 +52,11 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def read_extract(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A raw extract typed by its spec, with omitted columns defaulted and ``_order``."""
-    return apply_defaults(spread(read_raw(spark, data_dir, spec)), spec)
+def read_extract(spark: SparkSession, data_dir: str, spec: TableSpec, spread_rows: bool = True) -> DataFrame:
+    """A raw extract typed by its spec, with omitted columns defaulted and
+    ``_order``; spread over the cores when it arrives in too few splits."""
+    raw = read_raw(spark, data_dir, spec)
+    return apply_defaults(spread(raw) if spread_rows else raw, spec)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def load_table(
     tag = f"run-{run_id}"
     if store.has_tag(table, tag):
         return None
-    raw = read_extract(store.spark, data_dir, OPERATIONAL[table])
+    raw = read_extract(store.spark, data_dir, OPERATIONAL[table], spread_rows=False)
     return commit_batch(store, table, raw, run_id, tag)
 
 
@@ -119,7 +121,9 @@ def commit_batch(
     stored = read_operational(store, table) if store.exists(table) else None
     parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
-    candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
+    # Row rules are a map-only filter over the batch as it arrives; the
+    # key rules shuffle, so they start from rows spread over the cores.
+    candidates = absent_from(first_per_key(passes_row_rules(spread(raw), spec), [spec.key]), stored, [spec.key])
     # Both writes below read the judged rows; keep them cached between the two
     # (a lost cached block is recomputed from the deterministic plan).
     judged = judge_candidates(candidates, spec, stored, parents).persist(StorageLevel.MEMORY_AND_DISK)
