@@ -17,7 +17,7 @@ rows, and restarting a stopped load finishes exactly the missing work.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,7 +289,3 @@ def rejection_summary(violations: DataFrame) -> DataFrame:
 def defaults_for_batch(batch: DataFrame, spec: TableSpec, now: str | None = None) -> DataFrame:
     """``batch`` with every omitted spec column filled from its default."""
     return apply_defaults(batch, spec, now)
-
-
-def loaded_tables(store: TableStore, names=LOAD_ORDER) -> Mapping[str, DataFrame]:
-    return {t: read_operational(store, t) for t in names}
