@@ -572,3 +572,9 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def revpar_by_hotel_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy, ADR and RevPAR per hotel and calendar month, nights split across month ends."""
     return an.revpar_by_hotel_month(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+@job
+def booking_pace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live bookings and room-nights per hotel, arrival month and lead-time bucket, with the running pace."""
+    return an.booking_pace(*_op(spark, data_dir, "bookings", "rooms"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -285,3 +285,43 @@ def revpar_by_hotel_month(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
         round_div("revenue", as_decimal("room_nights_sold"), 2).cast(T.DecimalType(20, 2)).alias("adr"),
         round_div("revenue", as_decimal("available_room_nights"), 2).cast(T.DecimalType(20, 2)).alias("revpar"),
     )
+
+
+# Lead-time buckets of the booking pace report: days from booking to arrival.
+PACE_BUCKETS = ((181, "181+"), (91, "91-180"), (31, "31-90"), (8, "8-30"), (0, "0-7"))
+
+
+def booking_pace(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """How far ahead each hotel's arrivals of a month were booked: live
+    bookings and room-nights per lead-time bucket, and the room-nights on the
+    books by the end of each bucket (running from the longest lead down)."""
+    lead = F.datediff("check_in_date", F.to_date("booked_at"))
+    bucket = F.when(lead < 0, F.lit("0-7"))
+    rank = F.when(lead < 0, F.lit(len(PACE_BUCKETS)))
+    for i, (low, label) in enumerate(PACE_BUCKETS):
+        bucket = bucket.when(lead >= low, F.lit(label))
+        rank = rank.when(lead >= low, F.lit(i + 1))
+    rows = live(bookings).select(
+        "room_id",
+        F.trunc("check_in_date", "month").alias("arrival_month"),
+        bucket.alias("lead_bucket"),
+        rank.alias("_rank"),
+        F.datediff("check_out_date", "check_in_date").alias("_nights"),
+    )
+    per_bucket = (
+        rows.join(rooms.select("room_id", "hotel_code"), "room_id")
+        .groupBy("hotel_code", "arrival_month", "lead_bucket", "_rank")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("_nights").cast("long").alias("room_nights"))
+    )
+    # At most five rows per hotel and month reach this window.
+    on_books = Window.partitionBy("hotel_code", "arrival_month").orderBy("_rank").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_bucket.select(
+        "hotel_code",
+        "arrival_month",
+        "lead_bucket",
+        "bookings",
+        "room_nights",
+        F.sum("room_nights").over(on_books).cast("long").alias("room_nights_on_books"),
+    )

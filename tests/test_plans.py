@@ -25,6 +25,7 @@ JOBS = [
     "daily_availability",
     "nightly_occupancy",
     "revpar_by_hotel_month",
+    "booking_pace",
     "resent_booking_changes",
     "check_foreign_keys",
     "repeated_keys",
