@@ -19,7 +19,7 @@ from innsight.plans import operational as opl
 from innsight.plans import modeling, recovery, refresh
 from innsight.plans import reports as rp
 from innsight.plans import warehouse as whp
-from innsight.plans import warehouse_checks as wc
+from innsight.plans import warehouse_quality as wc
 from innsight.plans.workspace import (
     FIRST_RUN,
     SECOND_RUN,
