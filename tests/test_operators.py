@@ -171,3 +171,15 @@ def test_row_index_handles_empty_input(spark):
     empty = spark.createDataFrame([], "k string")
     assert with_row_index(empty, ["k"], "idx").count() == 0
 
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from innsight.operators.validation import apply_defaults
+    from innsight.specs import OPERATIONAL
+
+    spec = OPERATIONAL["hotels"]
+    carried = spark.createDataFrame([("H1", None)], "hotel_code string, check_in_time string")
+    rows = apply_defaults(carried, spec).select("hotel_code", "check_in_time", "check_out_time").collect()
+    assert [tuple(r) for r in rows] == [("H1", None, "12:00:00")]
+    rooms = apply_defaults(spark.createDataFrame([(1,)], "room_id long"), OPERATIONAL["rooms"]).first()
+    assert rooms.is_active is True and rooms.floor is None
