@@ -20,10 +20,6 @@ from innsight.plans.workspace import Workspace
 from innsight.sources.store import TableStore
 
 
-class DrillStop(RuntimeError):
-    """Raised on purpose to stop a run part way."""
-
-
 def _stop_writing(table: str):
     def hook(name: str, df: DataFrame) -> DataFrame:
         if name != table:
@@ -45,16 +41,11 @@ def rerun_load(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     return audit_operational(ws.op).join(added, "table_name").select("table_name", "rows_added", "row_count")
 
 
-def _interrupted(run, store: TableStore, stop_after: str | None, stop_in: str | None) -> None:
-    def after(table: str) -> None:
-        if table == stop_after:
-            raise DrillStop(f"drill: stopped after {table}")
-
-    store.before_write = _stop_writing(stop_in) if stop_in else None
+def _interrupted(run, store: TableStore, stop_in: str) -> None:
+    """Run ``run()`` with the write of ``stop_in`` failing part way; swallow only that failure."""
+    store.before_write = _stop_writing(stop_in)
     try:
-        run(after)
-    except DrillStop:
-        pass
+        run()
     except Exception as err:  # the injected task failure surfaces as a Spark error
         if "drill: write of" not in str(err):
             raise
@@ -66,7 +57,7 @@ def resume_load(
     spark: SparkSession, data_dir: str, ws: Workspace, stop_in: str = "bookings", run_id: str = "load-1"
 ) -> DataFrame:
     """Stop the load while it writes ``stop_in``, restart it, return the audit."""
-    _interrupted(lambda after: load_operational(spark, data_dir, ws.op, run_id, after), ws.op, None, stop_in)
+    _interrupted(lambda: load_operational(spark, data_dir, ws.op, run_id), ws.op, stop_in)
     audit, _ = load_operational(spark, data_dir, ws.op, run_id)
     return audit
 
@@ -81,6 +72,5 @@ def resume_build(
 ) -> DataFrame:
     """Load, stop the build while it writes ``stop_in``, restart it, return the audit."""
     load_operational(spark, data_dir, ws.op, run_id="load-1")
-    _interrupted(lambda after: build_warehouse(ws.op, ws.wh, as_of, run_id=run_id, after_table=after), ws.wh,
-                 None, stop_in)
+    _interrupted(lambda: build_warehouse(ws.op, ws.wh, as_of, run_id=run_id), ws.wh, stop_in)
     return build_warehouse(ws.op, ws.wh, as_of, run_id=run_id)
