@@ -6,14 +6,23 @@ output to the columns a report or a check needs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.llm.decontaminate import contaminated
 from innsight.llm.language import identify_language, language_samples
 from innsight.llm.lines import drop_boilerplate_lines, page_text
+from innsight.llm.packing import pack_documents
+from innsight.llm.pieces import decode_pieces, encode_pieces
+from innsight.llm.quality import QualityModel, score_quality, train_quality
 from innsight.llm.simhash import near_duplicate_groups
 from innsight.llm.topk import top_k
 
+GOOD = 0.3
+"""Least quality score of a document worth keeping."""
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -49,3 +58,42 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     than a twentieth of its pages."""
     pages = _table(spark, folder, "pages").select("page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), page_text("html").alias("text"))
     return drop_boilerplate_lines(pages, F.col("host"), "text")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    coded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), F.col("text"), model)
+    back = decode_pieces(coded.withColumnRenamed("text", "was"), F.col("token_ids"), model)
+    return back.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("text").eqNullSafe(F.col("was")).alias("round_trip"))
+
+
+def packed_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in packed rows of 2,048."""
+    docs = _table(spark, folder, "documents")
+    return pack_documents(docs, "doc_id", "text", _tokenizer("byte_bpe_50k.tiktoken"), 50256)
+
+
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame, usable: Column) -> QualityModel:
+    """Quality model with word vectors from ``docs``, fitted on those of them that
+    the folder's labels cover and for which ``usable`` holds."""
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").filter("quality IS NOT NULL")
+    labelled = docs.select("doc_id", "text").filter(usable).join(labels, "doc_id")
+    return train_quality(docs, labelled, "text", "quality", F.xxhash64("doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 is never learned from."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    scored = score_quality(docs.select("doc_id", "text"), F.col("text"), quality_model(spark, folder, docs, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and its place."""
+    return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

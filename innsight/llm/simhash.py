@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.text import column
+from innsight.llm.text import ROW_KEY, column, row_key
 from innsight.operators.components import connected_components
 from innsight.session import materialize
 
@@ -229,3 +229,13 @@ def near_duplicate_groups(
         "fingerprint", F.coalesce("component_id", "least").alias("component_id")
     )
     return printed.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that of the smallest
+    ``id_col``, a row without an id only if no other has one. All columns stay."""
+    keyed = docs.withColumn(ROW_KEY, row_key(docs))
+    groups = near_duplicate_groups(keyed, ROW_KEY, text_col, shingle_words, max_distance)
+    ids = keyed.select(ROW_KEY, F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(ROW_KEY)).alias("_order"))
+    first = groups.join(ids, ROW_KEY).groupBy("component_id").agg(F.min("_order").getField(ROW_KEY).alias(ROW_KEY))
+    return keyed.join(first.select(ROW_KEY), ROW_KEY, "left_semi").distinct().select(*docs.columns)
