@@ -17,6 +17,7 @@ from innsight.llm.lines import drop_boilerplate_lines, page_text
 from innsight.llm.packing import pack_documents
 from innsight.llm.pieces import decode_pieces, encode_pieces
 from innsight.llm.quality import QualityModel, score_quality, train_quality
+from innsight.llm.repeats import remove_repeats
 from innsight.llm.simhash import near_duplicate_groups
 from innsight.llm.topk import top_k
 
@@ -97,3 +98,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and its place."""
     return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that
+    already stand earlier in the corpus."""
+    found = remove_repeats(_table(spark, folder, "documents"), "doc_id", "text", 100)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.cast("bigint").alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
