@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from innsight.llm.sizes import broadcast_if_small
 from innsight.session import materialize
 
-# Parts of a page whose text no reader sees.
-_HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
+# Tags, and the parts of a page whose text no reader sees.
+_MARKUP = r"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->|[^<>]*>)"
 
 
 def page_text(html: str) -> Column:
-    """Text of a web page: one line per stretch between tags."""
-    shown = F.regexp_replace(F.col(html), _HIDDEN, "\n")
-    return F.trim(F.regexp_replace(F.regexp_replace(shown, r"<[^<>]*>", "\n"), r"\s*\n\s*", "\n"), F.lit("\n"))
+    """Text of a web page: one line per stretch between tags, blank ones left out."""
+    lines = F.split(F.regexp_replace(F.col(html), _MARKUP, "\n"), "\n")
+    return F.array_join(F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != ""), "\n")
 
 
 def _line_keys(lines: Column) -> Column:
