@@ -12,7 +12,6 @@ from innsight.functions.columns import (
     padded_month_name,
     percent,
     round_div,
-    string_key,
     tier_rank,
 )
 
@@ -28,6 +27,5 @@ __all__ = [
     "padded_month_name",
     "percent",
     "round_div",
-    "string_key",
     "tier_rank",
 ]

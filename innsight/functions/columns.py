@@ -77,7 +77,3 @@ def round_div(num: str | Column, den: str | Column, scale: int) -> Column:
 def percent(num: str | Column, den: str | Column, scale: int) -> Column:
     """``100 * num / den`` rounded half away from zero, computed in decimals."""
     return round_div(col_(num) * F.lit(100).cast(T.DecimalType(3, 0)), den, scale)
-
-
-def string_key(c: str | Column) -> Column:
-    return col_(c).cast(T.StringType())

@@ -6,9 +6,6 @@ application, and then run the job on the stored tables.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,30 +22,21 @@ from innsight.plans.workspace import (
     SECOND_RUN,
     built,
     cached,
+    extracts_version,
     loaded,
     new_workspace,
     refreshed,
     remember,
     shared_root,
 )
-from innsight.session import local_defaults
+from innsight.plans.sql_access import GUESTS_BY_COUNTRY_AND_TIER, query_tables
+from innsight.sources.raw import order_column, read_source
 from innsight.specs import GUEST_UPDATES, OPERATIONAL
 from innsight.streaming import loaders as st
 
 # ------------------------------------------------------------------ helpers
 
 
-def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    """Mark a job; local sessions left at Spark's default shuffle width get one per core."""
-
-    @functools.wraps(fn)
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        local_defaults(spark)
-        return fn(spark, data_dir)
-
-    return run
-
-
 def _op(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     ws = loaded(spark, data_dir)
     return [opl.read_operational(ws.op, t) for t in tables]
@@ -60,70 +48,57 @@ def _wh(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
 
 
 # ------------------------------------------------------- load and checks
-@job
 def load_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten operational tables after loading the extracts."""
     return opl.audit_operational(loaded(spark, data_dir).op)
 
 
-@job
 def audit_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.audit_operational(loaded(spark, data_dir).op)
 
 
-@job
 def validate_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule each raw row breaks, as the load judged it (its quarantine)."""
     ws = loaded(spark, data_dir)
     return opl.quarantined(ws.op, ws.runs["load"])
 
 
-@job
 def rejection_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.rejection_summary(validate_operational_job(spark, data_dir))
 
 
-@job
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_rows(spark, data_dir, ("not_null",))
 
 
-@job
 def check_value_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_rows(spark, data_dir, ("check",))
 
 
-@job
 def check_lengths_and_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_rows(spark, data_dir, ("length", "type"))
 
 
-@job
 def check_payment_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_payment_methods(spark, data_dir)
 
 
-@job
 def check_alternate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_alternate_keys(spark, data_dir)
 
 
-@job
 def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.check_foreign_keys(spark, data_dir)
 
 
-@job
 def repeated_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.repeated_keys(spark, data_dir)
 
 
-@job
 def duplicate_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.duplicate_row_counts(spark, data_dir)
 
 
-@job
 def apply_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotels delivered without their check-in and check-out times get the defaults."""
     spec = OPERATIONAL["hotels"]
@@ -131,7 +106,6 @@ def apply_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.defaults_for_batch(batch, spec).select("hotel_code", "check_in_time", "check_out_time")
 
 
-@job
 def loyalty_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier of every distinct (guest, points) pair of the raw guests."""
     guests = opl.read_extract(spark, data_dir, OPERATIONAL["guests"])
@@ -143,62 +117,50 @@ def loyalty_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- warehouse
-@job
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return whp.audit_warehouse(built(spark, data_dir).wh)
 
 
-@job
 def audit_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return whp.audit_warehouse(built(spark, data_dir).wh)
 
 
-@job
 def dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_location")[0]
 
 
-@job
 def dim_hotel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_hotel")[0]
 
 
-@job
 def dim_room_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_room_type")[0]
 
 
-@job
 def dim_booking_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_booking_status")[0]
 
 
-@job
 def dim_payment_method_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_payment_method")[0]
 
 
-@job
 def dim_guest_initial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "dim_guest")[0]
 
 
-@job
 def fact_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "fact_bookings")[0]
 
 
-@job
 def fact_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "fact_payments")[0]
 
 
-@job
 def facts_outside_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return built(spark, data_dir).wh.read(whp.OUTSIDE_CALENDAR)
 
 
-@job
 def bridge_booking_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge, dim_guest = _wh(spark, data_dir, "bridge_booking_guests", "dim_guest")
     return bridge.join(dim_guest.select("guest_key", "guest_code"), "guest_key").select(
@@ -207,49 +169,40 @@ def bridge_booking_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reports
-@job
 def monthly_hotel_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.monthly_hotel_revenue(*_op(spark, data_dir, "bookings", "rooms", "hotels"))
 
 
-@job
 def top_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.top_guests(*_op(spark, data_dir, "guests", "bookings", "countries"))
 
 
-@job
 def available_rooms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.available_rooms(*_op(spark, data_dir, "rooms", "hotels", "room_types", "bookings"))
 
 
-@job
 def cancellation_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.cancellation_rates(*_op(spark, data_dir, "bookings", "rooms", "hotels", "room_types"))
 
 
-@job
 def payment_refund_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.payment_refund_summary(*_op(spark, data_dir, "payments"))
 
 
-@job
 def quarterly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.quarterly_revenue(
         *_wh(spark, data_dir, "fact_bookings", "dim_date", "dim_hotel", "dim_location", "dim_booking_status")
     )
 
 
-@job
 def loyalty_tier_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.loyalty_tier_summary(*_wh(spark, data_dir, "fact_bookings", "dim_guest"))
 
 
-@job
 def payment_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.payment_trends(*_wh(spark, data_dir, "fact_payments", "dim_date", "dim_payment_method"))
 
 
-@job
 def monthly_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, dates, hotels, statuses = _wh(
         spark, data_dir, "fact_bookings", "dim_date", "dim_hotel", "dim_booking_status"
@@ -258,23 +211,19 @@ def monthly_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.monthly_occupancy(facts, dates, hotels, statuses, rooms)
 
 
-@job
 def room_type_revenue_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.room_type_revenue_mix(*_wh(spark, data_dir, "fact_bookings", "dim_room_type"))
 
 
 # -------------------------------------------------------- second warehouse run
-@job
 def dim_guest_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest")
 
 
-@job
 def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return whp.audit_warehouse(refreshed(spark, data_dir).wh)
 
 
-@job
 def bridge_after_tier_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = refreshed(spark, data_dir)
     bridge = whp.read_warehouse(ws.wh, "bridge_booking_guests")
@@ -286,104 +235,85 @@ def bridge_after_tier_change_job(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-@job
 def upsert_guest_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opl.read_operational(refreshed(spark, data_dir).op, "guests")
 
 
 # ------------------------------------------------------------------ analyses
-@job
 def room_double_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.room_double_bookings(*_op(spark, data_dir, "bookings"))
 
 
-@job
 def over_capacity_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.over_capacity_bookings(*_op(spark, data_dir, "bookings", "rooms", "room_types"))
 
 
-@job
 def daily_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.daily_availability(*_op(spark, data_dir, "rooms", "bookings"))
 
 
-@job
 def nightly_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.nightly_occupancy(*_op(spark, data_dir, "bookings", "rooms"))
 
 
-@job
 def guest_lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.guest_lifetime_summary(*_op(spark, data_dir, "guests", "bookings"))
 
 
-@job
 def booking_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.booking_balance(*_op(spark, data_dir, "bookings", "payments"))
 
 
-@job
 def resent_booking_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = OPERATIONAL["bookings"]
     return an.resent_booking_changes(opl.read_extract(spark, data_dir, spec), spec.columns)
 
 
-@job
 def late_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.late_bookings(opl.read_extract(spark, data_dir, OPERATIONAL["bookings"]))
 
 
-@job
 def guest_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.guest_identity_clusters(opl.read_extract(spark, data_dir, OPERATIONAL["guests"]))
 
 
-@job
 def approx_unique_guests_by_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_unique_guests_by_tier(*_wh(spark, data_dir, "fact_bookings", "dim_guest"))
 
 
-@job
 def approx_distinct_guests_per_hotel_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_distinct_guests_per_hotel_month(*_op(spark, data_dir, "bookings", "rooms"))
 
 
-@job
 def approx_nightly_rate_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_nightly_rate_quantiles(*_op(spark, data_dir, "bookings", "rooms"))
 
 
-@job
 def approx_frequent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_frequent_guests(*_op(spark, data_dir, "bookings"))
 
 
 # --------------------------------------------------------- warehouse checks
-@job
 def tier_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.tier_transitions(whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest"), SECOND_RUN)
 
 
-@job
 def scd2_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.scd2_integrity(whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest"))
 
 
-@job
 def reconcile_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, payments = _op(spark, data_dir, "bookings", "payments")
     fb, fp = _wh(spark, data_dir, "fact_bookings", "fact_payments")
     return wc.reconcile_warehouse(bookings, payments, fb, fp, whp.DEFAULT_CALENDAR)
 
 
-@job
 def assign_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (dim_guest,) = _wh(spark, data_dir, "dim_guest")
     updates = opl.read_extract(spark, data_dir, GUEST_UPDATES)
     return wc.keys_for_new_codes(dim_guest.select("guest_code", "guest_key"), updates, "guest_code", "guest_key")
 
 
-@job
 def insert_if_absent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = cached(spark, data_dir, "insert_if_absent")
     if ws is None:
@@ -399,25 +329,22 @@ _RESULTS: dict[tuple[str, str, str], DataFrame] = {}
 
 def _once(spark: SparkSession, data_dir: str, name: str, run) -> DataFrame:
     """Run a drill once per application and extract folder; later calls reuse its result."""
-    key = (shared_root(spark), data_dir, name)
+    key = (shared_root(spark), extracts_version(spark, data_dir), name)
     if key not in _RESULTS:
         _RESULTS[key] = run(new_workspace(spark, name.replace("_", "-")))
     return _RESULTS[key]
 
 
-@job
 def rerun_load_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice on the same extracts: the second run adds no rows."""
     return _once(spark, data_dir, "rerun_load", lambda ws: recovery.rerun_load(spark, data_dir, ws))
 
 
-@job
 def resume_load_operational_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the load while it writes bookings, restart it, and audit the tables."""
     return _once(spark, data_dir, "resume_load", lambda ws: recovery.resume_load(spark, data_dir, ws))
 
 
-@job
 def resume_build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the warehouse build while it writes booking facts, restart it, and audit it."""
     return _once(
@@ -425,7 +352,6 @@ def resume_build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
 def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, build as of the first run date, publish the ten reports; their row counts."""
     return _once(
@@ -441,7 +367,6 @@ _PARENTS_OF_BOOKINGS = ("countries", "cities", "hotel_categories", "hotels", "ro
                         "booking_statuses")
 
 
-@job
 def stream_load_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parents loaded in batch; raw bookings streamed into the operational table."""
 
@@ -452,7 +377,6 @@ def stream_load_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "stream_load_bookings", run)
 
 
-@job
 def stream_load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and parents loaded in batch; raw payments streamed into the operational table."""
 
@@ -463,7 +387,6 @@ def stream_load_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "stream_load_payments", run)
 
 
-@job
 def stream_fact_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment facts appended batch by batch from the payment stream, with natural keys."""
     base = built(spark, data_dir)
@@ -480,7 +403,6 @@ def stream_fact_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "stream_fact_payments", run)
 
 
-@job
 def stream_monthly_hotel_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per hotel name kept up to date as bookings stream in."""
 
@@ -498,7 +420,6 @@ def stream_monthly_hotel_revenue_job(spark: SparkSession, data_dir: str) -> Data
     return _once(spark, data_dir, "stream_monthly_hotel_revenue", run)
 
 
-@job
 def stream_payment_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue and refunds per method kept up to date as payments stream in."""
     base = built(spark, data_dir)
@@ -526,7 +447,6 @@ def stream_payment_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "stream_payment_trends", run)
 
 
-@job
 def stream_guest_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later guest extract applied as a stream of upserts to the loaded guests."""
     base = loaded(spark, data_dir)
@@ -537,7 +457,6 @@ def stream_guest_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "stream_guest_upserts", run)
 
 
-@job
 def stream_daily_net_revenue_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net payment revenue per hotel, closing days after a three-day lateness allowance."""
     base = loaded(spark, data_dir)
@@ -549,7 +468,6 @@ def stream_daily_net_revenue_watermarked_job(spark: SparkSession, data_dir: str)
 
 
 # ----------------------------------------------------------------- modeling
-@job
 def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation probability of bookings made from 2026 on, by a model trained on earlier ones."""
     ws = loaded(spark, data_dir)
@@ -562,19 +480,32 @@ def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame
     return _once(spark, data_dir, "cancellation_risk_model", run)
 
 
-@job
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights sold per hotel forecast for the three months after the latest booking."""
     return modeling.demand_forecast(*_op(spark, data_dir, "bookings", "rooms"))
 
 
-@job
 def revpar_by_hotel_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy, ADR and RevPAR per hotel and calendar month, nights split across month ends."""
     return an.revpar_by_hotel_month(*_op(spark, data_dir, "bookings", "rooms"))
 
 
-@job
 def booking_pace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live bookings and room-nights per hotel, arrival month and lead-time bucket, with the running pace."""
     return an.booking_pace(*_op(spark, data_dir, "bookings", "rooms"))
+
+
+# ------------------------------------------------------- guests, refunds, SQL
+def guest_repeat_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.guest_repeat_rate(*_op(spark, data_dir, "guests", "bookings"), FIRST_RUN)
+
+
+def refund_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = read_source(spark, data_dir, "refund_links").select("*", order_column())
+    return an.refund_lag(*_op(spark, data_dir, "payments", "bookings", "rooms"), links)
+
+
+def sql_over_stored_tables_job(spark: SparkSession, data_dir: str, text: str = GUESTS_BY_COUNTRY_AND_TIER) -> DataFrame:
+    """Any SQL text over the loaded and the warehouse tables; by default guests per country and tier."""
+    ws = built(spark, data_dir)
+    return query_tables(ws.op, ws.wh, text)

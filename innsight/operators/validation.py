@@ -116,7 +116,7 @@ def missing_references(df: DataFrame, spec: TableSpec, parents: Mapping[str, Dat
     """Child rows whose non-NULL reference names no row of the given parent tables."""
     out = None
     for ref in spec.references:
-        parent_keys = parents[ref.parent].select(F.col(ref.parent_column).alias(ref.column)).distinct()
+        parent_keys = parents[ref.parent].select(F.col(ref.parent_column).alias(ref.column))
         miss = df.filter(F.col(ref.column).isNotNull()).join(parent_keys, ref.column, "left_anti")
         part = miss.select(
             F.lit(spec.name).alias("table_name"),
@@ -140,7 +140,9 @@ def judge_candidates(
 
     * ``unique:COL``: the alternate key equals a stored row's, or that of an
       earlier candidate.
-    * ``foreign_key:COL``: a non-NULL reference names no row of ``parents``.
+    * ``foreign_key:COL``: a non-NULL reference names no row of ``parents``,
+      which are stored tables: their keys are unique, so the join reads them as
+      they are and Spark can split a parent that very many rows name.
     """
     rules: list[Column] = []
     judged = candidates
@@ -157,7 +159,7 @@ def judge_candidates(
         rules.append(F.when(clash, _rule("unique", ak[0])))
     for i, ref in enumerate(spec.references):
         hit = f"_ref_hit_{i}"
-        parent_keys = parents[ref.parent].select(F.col(ref.parent_column).alias(ref.column)).distinct()
+        parent_keys = parents[ref.parent].select(F.col(ref.parent_column).alias(ref.column))
         judged = judged.join(parent_keys.withColumn(hit, F.lit(True)), ref.column, "left")
         rules.append(F.when(F.col(ref.column).isNotNull() & F.col(hit).isNull(), _rule("foreign_key", ref.column)))
     helper = [c for c in judged.columns if c.startswith("_ak_") or c.startswith("_ref_hit_")]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.functions import as_decimal, percent, round_div
+from innsight.functions import as_decimal, loyalty_tier, percent, round_div
 from innsight.operators.components import connected_components
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
 from innsight.operators.ranking import rank_desc, running_max_before
@@ -325,3 +325,60 @@ def booking_pace(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
         "room_nights",
         F.sum("room_nights").over(on_books).cast("long").alias("room_nights_on_books"),
     )
+
+
+def guest_repeat_rate(guests: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:
+    """Share of guests who come back within twelve months of their first
+    completed stay, by quarter of that stay and loyalty tier. ``complete`` tells
+    whether the twelve months have passed for the whole quarter."""
+    days = (
+        bookings.filter(F.col("status_code") == COMPLETED)
+        .groupBy("guest_code")
+        .agg(F.sort_array(F.collect_set("check_in_date")).alias("_days"))  # at most one entry per calendar day
+    )
+    first, second = F.get("_days", F.lit(0)), F.get("_days", F.lit(1))
+    visits = days.select("guest_code", first.alias("_first"), F.coalesce(second <= F.add_months(first, 12), F.lit(False)).alias("_again"))
+    quarter = F.trunc("_first", "quarter")
+    grouped = (
+        visits.join(guests.select("guest_code", loyalty_tier("loyalty_points").alias("loyalty_tier")), "guest_code")
+        .groupBy(quarter.alias("_quarter"), "loyalty_tier")
+        .agg(F.count("*").alias("guests"), F.count(F.when(F.col("_again"), 1)).alias("repeat_guests"))
+    )
+    last_day = F.date_sub(F.add_months("_quarter", 3), 1)
+    return grouped.select(
+        F.year("_quarter").cast("smallint").alias("year"),
+        F.quarter("_quarter").cast("smallint").alias("quarter"),
+        "loyalty_tier",
+        "guests",
+        "repeat_guests",
+        percent(as_decimal("repeat_guests"), as_decimal("guests"), 1).cast("decimal(5,1)").alias("repeat_rate_pct"),
+        (F.add_months(last_day, 12) < F.lit(run_date)).alias("complete"),
+    )
+
+
+def refund_lag(payments: DataFrame, bookings: DataFrame, rooms: DataFrame, links: DataFrame) -> DataFrame:
+    """Days from the original payment to its refund, per hotel and payment method.
+
+    ``links`` are raw rows with ``_order``. A link counts if it joins a stored
+    refund to a stored payment of the same booking; a refund's first such link in
+    arrival order names its original."""
+    refunds = payments.filter("is_refund").select("payment_code", "booking_code", "payment_method", F.to_date("payment_date").alias("_refunded"))
+    originals = payments.filter("NOT is_refund").select(
+        F.col("payment_code").alias("original_payment_code"), "booking_code", F.to_date("payment_date").alias("_paid")
+    )
+    valid = links.join(refunds.select("payment_code", "booking_code"), "payment_code").join(originals, ["original_payment_code", "booking_code"])
+    paid = valid.groupBy("payment_code").agg(F.min_by(F.struct("_paid"), ORDER).getField("_paid").alias("_paid"), F.lit(1).alias("_linked"))
+    lag = F.datediff("_refunded", "_paid")
+    return (
+        refunds.join(paid, "payment_code", "left")
+        .join(bookings.select("booking_code", "room_id"), "booking_code")
+        .join(rooms.select("room_id", "hotel_code"), "room_id")
+        .groupBy("hotel_code", "payment_method")
+        .agg(
+            F.count("*").alias("refunds"),
+            F.count("_linked").alias("linked_refunds"),
+            round_div(as_decimal(F.sum(lag)), as_decimal(F.count(lag)), 1).cast("decimal(12,1)").alias("avg_lag_days"),
+            F.median(lag).cast("decimal(12,1)").alias("median_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )

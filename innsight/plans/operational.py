@@ -52,23 +52,9 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def read_extract(spark: SparkSession, data_dir: str, spec: TableSpec, spread_rows: bool = True) -> DataFrame:
-    """A raw extract typed by its spec, with omitted columns defaulted and
-    ``_order``; spread over the cores when it arrives in too few splits."""
-    raw = read_raw(spark, data_dir, spec)
-    return apply_defaults(spread(raw) if spread_rows else raw, spec)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute rows when the extract arrives in fewer splits than the
-    cluster has cores (a small file is one split), so validation and the
-    map-side aggregations run on every core. Large extracts arrive in many
-    splits and pass through untouched. ``_order`` was taken at the scan, so
-    arrival order survives the shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_extract(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A raw extract typed by its spec, with omitted columns defaulted and ``_order``."""
+    return apply_defaults(read_raw(spark, data_dir, spec), spec)
 
 
 def normalise_times(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -100,7 +86,7 @@ def load_table(
     tag = f"run-{run_id}"
     if store.has_tag(table, tag):
         return None
-    raw = read_extract(store.spark, data_dir, OPERATIONAL[table], spread_rows=False)
+    raw = read_extract(store.spark, data_dir, OPERATIONAL[table])
     return commit_batch(store, table, raw, run_id, tag)
 
 
@@ -111,19 +97,24 @@ def commit_batch(
     run_id: str,
     tag: str,
     parents_store: TableStore | None = None,
+    memory: str | None = None,
 ) -> str | None:
     """Judge a batch of raw rows (with ``_order``) against what ``store``
     holds, quarantine the rejected rows and append the accepted ones, both
     under ``tag`` so a replayed batch commits nothing twice. Parents are read
-    from ``parents_store`` (default: ``store``). Returns the committed part."""
+    from ``parents_store`` (default: ``store``). Returns the committed part.
+
+    A code's first valid row decides, also if it is rejected. Within a batch that
+    holds by itself; ``memory`` names a table of ``store`` that carries rejected
+    codes over to later batches of the same stream."""
     spec = OPERATIONAL[table]
     parents_store = parents_store or store
     stored = read_operational(store, table) if store.exists(table) else None
     parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
-    # Row rules are a map-only filter over the batch as it arrives; the
-    # key rules shuffle, so they start from rows spread over the cores.
-    candidates = absent_from(first_per_key(passes_row_rules(spread(raw), spec), [spec.key]), stored, [spec.key])
+    candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
+    if memory and store.exists(memory):
+        candidates = absent_from(candidates, store.read(memory), [spec.key])
     # Both writes below read the judged rows; keep them cached between the two
     # (a lost cached block is recomputed from the deterministic plan).
     judged = judge_candidates(candidates, spec, stored, parents).persist(StorageLevel.MEMORY_AND_DISK)
@@ -133,6 +124,8 @@ def commit_batch(
         rejected = explode_rules(judged.filter(F.size(RULES) > 0), table, spec.key)
         quarantine = row_violations(raw, spec).unionByName(rejected).select(F.lit(run_id).alias("run_id"), "*")
         store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
+        if memory:
+            store.append(memory, judged.filter(F.size(RULES) > 0).select(spec.key), tag=tag)
         accepted = normalise_times(judged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
         return store.append(table, accepted, tag=tag)
     finally:

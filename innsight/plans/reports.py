@@ -30,23 +30,18 @@ def _live(bookings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- operational
 def monthly_hotel_revenue(bookings: DataFrame, rooms: DataFrame, hotels: DataFrame) -> DataFrame:
     """Bookings, revenue and nights per hotel name and booking month, live bookings only."""
-    per_room = (
+    room_hotels = rooms.select("room_id", "hotel_code").join(hotels.select("hotel_code", "hotel_name"), "hotel_code")
+    month = F.trunc(F.to_date("booked_at"), "month").alias("booking_month")
+    out = (
         _live(bookings)
-        .groupBy("room_id", F.trunc(F.to_date("booked_at"), "month").alias("booking_month"))
+        .join(room_hotels, "room_id")
+        .groupBy("hotel_name", month)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("total_price").alias("revenue"),
-            F.sum(nights()).alias("nights"),
+            F.count(F.lit(1)).alias("total_bookings"),
+            F.sum("total_price").cast(T.DecimalType(22, 2)).alias("gross_revenue"),
+            F.sum(nights()).cast(T.LongType()).alias("total_nights_sold"),
         )
     )
-    named = per_room.join(rooms.select("room_id", "hotel_code"), "room_id").join(
-        hotels.select("hotel_code", "hotel_name"), "hotel_code"
-    )
-    out = named.groupBy("hotel_name", "booking_month").agg(
-        F.sum("n").alias("total_bookings"),
-        F.sum("revenue").cast(T.DecimalType(22, 2)).alias("gross_revenue"),
-        F.sum("nights").cast(T.LongType()).alias("total_nights_sold"),
-    )
     return out.select(
         "hotel_name",
         "booking_month",

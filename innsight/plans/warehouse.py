@@ -53,6 +53,7 @@ class Calendar:
 
 DEFAULT_CALENDAR = Calendar()
 OUTSIDE_CALENDAR = "facts_outside_calendar"
+PAYMENTS_OUTSIDE = "payments_outside_calendar"
 
 # Build order: each level reads only tables written by earlier levels.
 BUILD_LEVELS: tuple[tuple[str, ...], ...] = (
@@ -265,6 +266,12 @@ def payments_in_calendar(payments: DataFrame, calendar: Calendar) -> DataFrame:
     return payments.filter(calendar.contains(F.col("payment_date")))
 
 
+def payments_outside_calendar(payments: DataFrame, calendar: Calendar) -> DataFrame:
+    """Loaded payments that can't become facts: dated outside the calendar, or not at all."""
+    inside = F.coalesce(calendar.contains(F.col("payment_date")), F.lit(False))
+    return payments.filter(~inside).select("payment_code", "booking_code", "payment_date")
+
+
 def fact_payment_rows(
     payments: DataFrame,
     bookings: DataFrame,
@@ -369,6 +376,7 @@ def build_warehouse(
             snapshot = dim_guest_snapshot(opr("guests"), opr("countries"), _existing(wh, "dim_guest"), as_of)
             wh.replace("dim_guest", snapshot.select(*WAREHOUSE_SCHEMAS["dim_guest"].names), tag=tag)
         elif table == OUTSIDE_CALENDAR:
+            wh.replace(PAYMENTS_OUTSIDE, payments_outside_calendar(opr("payments"), calendar), tag=tag)
             wh.replace(OUTSIDE_CALENDAR, bookings_outside_calendar(opr("bookings"), calendar), tag=tag)
         else:
             wh.append(table, builders[table]().select(*WAREHOUSE_SCHEMAS[table].names), tag=tag)

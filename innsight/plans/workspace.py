@@ -14,6 +14,7 @@ Sequences:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 from datetime import date
@@ -52,12 +53,24 @@ def new_workspace(spark: SparkSession, label: str) -> Workspace:
     )
 
 
+def extracts_version(spark: SparkSession, data_dir: str) -> str:
+    """The extract folder with a digest of its files' names, sizes and times, so
+    that a build is reused only for the files it was made from."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for entry in fs.listStatus(path):
+        for file in fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]:
+            found.append(f"{entry.getPath().getName()}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return f"{data_dir}#{hashlib.sha256(chr(10).join(sorted(found)).encode()).hexdigest()}"
+
+
 def cached(spark: SparkSession, data_dir: str, sequence: str) -> Workspace | None:
-    return _BUILT.get((shared_root(spark), data_dir, sequence))
+    return _BUILT.get((shared_root(spark), extracts_version(spark, data_dir), sequence))
 
 
 def remember(spark: SparkSession, data_dir: str, sequence: str, ws: Workspace) -> Workspace:
-    _BUILT[(shared_root(spark), data_dir, sequence)] = ws
+    _BUILT[(shared_root(spark), extracts_version(spark, data_dir), sequence)] = ws
     return ws
 
 

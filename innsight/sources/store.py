@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_PART = re.compile(r"^part-(\d{6})-(base|delta)(?:-(.+))?$")
+_PART = re.compile(r"^part-(\d{6,})-(base|delta)(?:-(.+))?$")
 
 
 class TableStore:

@@ -409,6 +409,3 @@ WAREHOUSE_ORDER: tuple[str, ...] = (
     "fact_bookings",
     "fact_payments",
 )
-
-# The quarantine of rows a load rejects.
-VIOLATION_SCHEMA = _schema(("table_name", S), ("rule", S), ("key", S))

@@ -2,16 +2,22 @@
 including odd rows: NULLs, ties, repeated keys, zero-length stays."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from innsight.operators.components import connected_components
 from innsight.operators.dedupe import first_per_key, insert_if_absent, last_per_key
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
 from innsight.operators.keys import assign_surrogate_keys, with_row_index
 from innsight.operators.ranking import rank_desc, running_max_before
 from innsight.operators.sketches import frequent_items
+from innsight.operators.validation import missing_references
+from innsight.sources.store import TableStore
+from innsight.specs import OPERATIONAL
 
 
 def _ordered(spark, rows, schema):
@@ -183,3 +189,43 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert [tuple(r) for r in rows] == [("H1", None, "12:00:00")]
     rooms = apply_defaults(spark.createDataFrame([(1,)], "room_id long"), OPERATIONAL["rooms"]).first()
     assert rooms.is_active is True and rooms.floor is None
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    links = [(f"g{i:03d}", f"i{i + side:03d}") for i in range(300) for side in (0, 1)]
+    got = connected_components(spark.createDataFrame(links, "node string, ident string"), "node", "ident").collect()
+    assert len(got) == 300 and {r["component"] for r in got} == {"g000"}
+
+
+def test_parts_are_read_past_a_million(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in (999_999, 1_000_000):
+        spark.range(number, number + 1).write.parquet(f"{tmp_path}/t/part-{number:06d}-delta")
+    store.append("t", spark.range(1))
+    assert sorted(r[0] for r in store.read("t").collect()) == [0, 999_999, 1_000_000]
+
+
+def test_spark_can_split_a_parent_that_many_rows_name(spark):
+    """A third of the rows name one parent: the reference check's join is split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(300_000).repartition(8)
+        hot = F.when(F.col("id") % 3 == 0, "G0").otherwise(F.concat(F.lit("G"), (F.col("id") % 5000).cast("string")))
+        bookings = rows.select(F.col("id").cast("string").alias("booking_code"), hot.alias("guest_code"))
+        guests = spark.range(4000).select(F.concat(F.lit("G"), F.col("id").cast("string")).alias("guest_code"))
+        spec = replace(OPERATIONAL["bookings"], references=[r for r in OPERATIONAL["bookings"].references if r.parent == "guests"])
+        missing = missing_references(bookings, spec, {"guests": guests})
+        assert len(missing.collect()) == sum(i % 3 != 0 and i % 5000 >= 4000 for i in range(300_000))
+        assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -4,6 +4,7 @@ the batch sizes, and a restart on the same checkpoint changes nothing."""
 import os
 import shutil
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from innsight import jobs
 from innsight.plans.operational import load_operational, read_operational
 from innsight.plans.workspace import new_workspace
 from innsight.streaming import loaders as st
+from tests.extracts import base_tables, booking, payment, write_extracts
 
 SPLIT = ("bookings", "payments", "guest_updates")
 
@@ -78,3 +80,32 @@ def test_restart_on_same_checkpoint_adds_nothing(spark, split_extracts):
     assert first == again
     assert len({r[0] for r in first}) == len(first)
     assert read_operational(ws.op, "bookings").count() == len(first)
+
+
+def test_a_rejected_first_row_decides_across_batches(spark, tmp_path):
+    """A code's first valid row is rejected for its reference; a later file brings
+    a good row with the same code. Neither load keeps it."""
+    tables = base_tables()
+    stay = (date(2024, 5, 1), date(2024, 5, 3))
+    tables["bookings"] = [
+        booking("B1", "G1", 1, *stay, "100.00", status="completed"),
+        booking("B2", "G2", 2, *stay, "80.00"),
+        booking("B1", "G1", 1, *stay, "100.00"),
+    ]
+    tables["payments"] = [payment("P1", "B1", "10.00"), payment("P2", "B2", "20.00"), payment("P1", "B2", "30.00")]
+    whole = write_extracts(spark, str(tmp_path / "whole"), tables)
+    for table in ("bookings", "payments"):
+        rows = pq.read_table(f"{whole}/{table}.parquet")
+        shutil.move(f"{whole}/{table}.parquet", tmp_path / f"one-{table}")
+        os.makedirs(f"{whole}/{table}.parquet")
+        for i in range(3):
+            pq.write_table(rows.slice(i, 1), f"{whole}/{table}.parquet/f{i}.parquet")
+    assert [r[0] for r in _rows(jobs.stream_load_bookings_job(spark, whole))] == ["B2"]
+    assert [r[0] for r in _rows(jobs.stream_load_payments_job(spark, whole))] == ["P2"]
+    assert _rows(jobs.stream_load_bookings_job(spark, whole)) == _rows(jobs._op(spark, whole, "bookings")[0])
+
+
+def test_files_must_arrive_in_name_order():
+    st.check_arrival_order([("b", 7), ("a", 5), ("c", 7), ("_SUCCESS", 1)])
+    with pytest.raises(ValueError, match="f1 was written before f0"):
+        st.check_arrival_order([("f0", 9), ("f1", 3)])
