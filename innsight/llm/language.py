@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.llm.sizes import broadcast_if_small
 from innsight.llm.text import column, slices
 
 SPAN = 512
@@ -144,12 +145,16 @@ class Languages:
 def language_samples(
     labelled: DataFrame, text_col: str, lang_col: str, order: Column, rows: int = 400, letters: int = 24_000
 ) -> dict[str, str]:
-    """Sample text per language: the ``rows`` first documents by ``order``, an
-    equal share of ``letters`` characters from each. The bound keeps the
+    """Sample text per language: the ``rows`` first documents by ``order``, a hash of
+    the document's id, and an equal share of ``letters`` characters from each. The bound keeps the
     automata small enough to send to every task."""
-    usable = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     share = F.substring(F.col(text_col), 1, max(1, letters // rows)).alias("text")
-    ranked = usable.select(F.col(lang_col).alias("lang"), share, order.alias("at")).withColumn(
+    usable = F.col(text_col).rlike(r"\p{L}").alias("usable")
+    named = labelled.select(F.col(lang_col).alias("lang"), share, usable, order.alias("at")).filter("lang IS NOT NULL")
+    sizes = named.groupBy("lang").agg(F.count("*").alias("n"))
+    # A draw of some more rows than needed keeps the ranking small at any size.
+    drawn = F.pmod("at", F.lit(1 << 30)) * F.col("n").cast("double") < F.lit(16.0 * rows * (1 << 30))
+    ranked = named.join(broadcast_if_small(sizes, F.lit(1)), "lang").filter(drawn & F.col("usable")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
     )
     samples: dict[str, list[str]] = {}
