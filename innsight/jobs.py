@@ -13,7 +13,7 @@ from innsight.functions import loyalty_tier as tier_of
 from innsight.plans import analytics as an
 from innsight.plans import guests as gu
 from innsight.plans import operational as opl
-from innsight.plans import modeling, recovery, refresh
+from innsight.plans import corrections, modeling, recovery, refresh, room_moves, sharing
 from innsight.plans import reports as rp
 from innsight.plans import warehouse as whp
 from innsight.plans import warehouse_quality as wc
@@ -293,6 +293,35 @@ def approx_frequent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_frequent_guests(*_op(spark, data_dir, "bookings"))
 
 
+def resolve_double_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A free room for every upcoming stay, moved out of double-booked and closed rooms."""
+    return room_moves.resolve_double_bookings(*_op(spark, data_dir, "bookings", "rooms"), FIRST_RUN)
+
+
+def deidentified_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the bookings without guest identities, written to a folder of its own."""
+    tables = _op(spark, data_dir, "bookings", "guests", "rooms")
+
+    def run(ws):
+        ws.op.replace("deidentified_bookings", sharing.deidentified_bookings(*tables, sharing.sharing_secret(spark)))
+        return ws.op.read("deidentified_bookings")
+
+    return _once(spark, data_dir, "deidentified_bookings", run)
+
+
+def correct_booking_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking facts after each booking took the last valid row sent for it."""
+
+    def run(ws):
+        opl.load_operational(spark, data_dir, ws.op, run_id="load-1")
+        whp.build_warehouse(ws.op, ws.wh, FIRST_RUN, run_id="build-1")
+        corrections.correct_bookings(spark, data_dir, ws.op, run_id="correct-1")
+        corrections.correct_booking_facts(ws.op, ws.wh, run_id="correct-1")
+        return corrections.booking_facts_with_codes(ws.wh)
+
+    return _once(spark, data_dir, "correct_booking_facts", run)
+
+
 # --------------------------------------------------------- warehouse checks
 def tier_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.tier_transitions(whp.read_warehouse(refreshed(spark, data_dir).wh, "dim_guest"), SECOND_RUN)

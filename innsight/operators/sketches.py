@@ -1,53 +1,30 @@
-"""Frequent items with a bounded error, summarised per partition.
+"""Frequent items with a bounded error.
 
-``frequent_items`` finds every value holding more than ``support`` of all rows
-and estimates its count within ``error * N`` without a full group-by. Each
-task counts its own values with pandas (vectorised, Arrow batches) and keeps
-a Misra-Gries summary of at most ``k = ceil(1 / error)`` counters: the counts
-above the (k+1)-th largest, reduced by it. Summaries are summed by value in
-one small shuffle. Every estimate undercounts by at most ``N / (k + 1)``, so
-a value above ``support * N`` always clears the ``(support - error) * N`` cut,
-and nothing below ``(support - error) * N`` can pass it.
+``frequent_items`` finds every value holding more than ``support`` of all rows and
+estimates its count within ``error * N``, without a full group-by. Spark's
+``approx_top_k`` keeps a sketch of bounded size per task and merges them; a sketch
+that tracks ``m`` items is off by at most ``3.5 * N / m``.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _summariser(column: str, k: int):
-    def summarise(batches):
-        counts: pd.Series | None = None
-        for batch in batches:
-            vc = batch[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({column: counts.index.astype(str), "_count": counts.to_numpy(dtype="int64")})
-
-    return summarise
 
 
 def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Values above ``support`` of the rows: ``(column, est_count, est_share)``."""
-    k = math.ceil(1 / error)
+    """Values above ``support`` of the rows: ``(column, est_count, est_share)``.
+    Nothing below ``support - 2 * error`` is listed. Nulls count as rows, not as a value."""
     total = df.count()
-    schema = T.StructType([T.StructField(column, T.StringType()), T.StructField("_count", T.LongType())])
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summariser(column, k), schema)
-    merged = summaries.groupBy(column).agg(F.sum("_count").alias("est_count"))
-    cut = (support - error) * total
-    return merged.filter(F.col("est_count") > F.lit(cut)).select(
-        column,
-        F.col("est_count").cast("double").alias("est_count"),
-        (F.col("est_count") / F.lit(float(total) if total else 1.0)).alias("est_share"),
+    # At most 1 / (support - 2 * error) values can hold that share of the rows.
+    most = math.ceil(1 / (support - 2 * error))
+    tracked = max(most, math.ceil(3.5 / error))
+    top = df.filter(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("_top"))
+    found = top.select(F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias(column), F.col("_t.count").cast("double").alias("est_count")
+    )
+    return found.filter(F.col("est_count") > F.lit((support - error) * total)).select(
+        column, "est_count", (F.col("est_count") / F.lit(float(total or 1))).alias("est_share")
     )

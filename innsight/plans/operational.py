@@ -36,6 +36,7 @@ from innsight.operators.validation import (
     row_violations,
     with_row_rules,
 )
+from innsight.sources.csv import stage_extract
 from innsight.sources.raw import read_raw
 from innsight.sources.store import TableStore
 from innsight.plans.levels import run_levels
@@ -159,6 +160,17 @@ def load_operational(
     return audit_operational(store), {t: written[t] for t in LOAD_ORDER if t in written}
 
 
+def load_operational_from_csv(
+    spark: SparkSession, csv_dir: str, store: TableStore, run_id: str | None = None
+) -> tuple[DataFrame, dict[str, str | None]]:
+    """Load ten headed CSV extracts (``<table>.csv``) as ``load_operational`` loads
+    the same rows. All ten are parsed before any table changes, so one malformed
+    field fails the load and leaves every table as it was."""
+    staged = f"{store.root}/_staging/csv-{uuid.uuid4().hex[:12]}"
+    run_levels([LOAD_ORDER], lambda t: stage_extract(spark, csv_dir, staged, OPERATIONAL[t]))
+    return load_operational(spark, staged, store, run_id)
+
+
 def audit_operational(store: TableStore) -> DataFrame:
     """Row count of each operational table (0 for a table with no rows)."""
     counts = [

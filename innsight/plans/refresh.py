@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.plans import reports as rp
+from innsight.plans.guests import upsert_guest_updates
 from innsight.plans.operational import load_operational, read_operational
 from innsight.plans.warehouse import build_warehouse, read_warehouse
 from innsight.sources.store import TableStore
@@ -94,6 +95,23 @@ def nightly_refresh(
     return result
 
 
+def load_later_delivery(
+    spark: SparkSession,
+    updates_dir: str,
+    delivery_dir: str,
+    op: TableStore,
+    wh: TableStore,
+    as_of: date | str,
+    run_id: str,
+) -> DataFrame:
+    """Merge the guest updates of ``updates_dir``, add the bookings and payments of
+    ``delivery_dir`` that are not stored yet, and refresh the warehouse: new facts
+    name the guest versions current by then, stored facts stay. Returns the audit."""
+    upsert_guest_updates(spark, updates_dir, op, run_id=f"{run_id}-guests")
+    load_operational(spark, delivery_dir, op, run_id=f"{run_id}-load", tables=("bookings", "payments"))
+    return build_warehouse(op, wh, as_of, run_id=f"{run_id}-build")
+
+
 def latest_published(spark: SparkSession, out_dir: str) -> str | None:
     """The newest run folder under ``out_dir/reports`` that carries ``_PUBLISHED``."""
     reports = TableStore(spark, f"{out_dir.rstrip('/')}/reports")

@@ -225,25 +225,23 @@ def bookings_outside_calendar(bookings: DataFrame, calendar: Calendar) -> DataFr
     )
 
 
-def fact_booking_rows(
+def booking_fact_values(
     bookings: DataFrame,
     rooms: DataFrame,
     dim_hotel: DataFrame,
     dim_room_type: DataFrame,
     dim_guest: DataFrame,
     dim_status: DataFrame,
-    existing: DataFrame | None,
-    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """New booking facts: bookings inside the calendar not yet in the fact table."""
-    new = absent_from(bookings_in_calendar(bookings, calendar), existing, ["booking_code"])
+    """Everything a booking's fact holds except its own id, and the guest's code."""
     n = nights()
-    rows = (
-        new.join(room_keys(rooms, dim_hotel, dim_room_type), "room_id")
+    return (
+        bookings.join(room_keys(rooms, dim_hotel, dim_room_type), "room_id")
         .join(current_guests(dim_guest), "guest_code")
         .join(F.broadcast(dim_status.select("status_code", "status_key")), "status_code")
         .select(
             "booking_code",
+            "guest_code",
             "hotel_key",
             "room_type_key",
             "guest_key",
@@ -259,6 +257,21 @@ def fact_booking_rows(
             .alias("avg_price_per_night"),
         )
     )
+
+
+def fact_booking_rows(
+    bookings: DataFrame,
+    rooms: DataFrame,
+    dim_hotel: DataFrame,
+    dim_room_type: DataFrame,
+    dim_guest: DataFrame,
+    dim_status: DataFrame,
+    existing: DataFrame | None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """New booking facts: bookings inside the calendar not yet in the fact table."""
+    new = absent_from(bookings_in_calendar(bookings, calendar), existing, ["booking_code"])
+    rows = booking_fact_values(new, rooms, dim_hotel, dim_room_type, dim_guest, dim_status).drop("guest_code")
     return assign_unique_keys(rows, "booking_fact_id", existing)
 
 

@@ -11,12 +11,17 @@ unquoted empty field is NULL while ``""`` stays an empty string. ``FAILFAST``
 makes a value that does not parse fail the read; because Spark parses only the
 columns a query needs, staging writes every column, so any bad value in any
 column fails the stage rather than slipping through a narrower query later.
+
+As a record may span lines, each file is read by one task: a large extract should
+arrive as several files, whose names give their order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from innsight.sources.raw import ORDER, raw_path
 from innsight.sources.store import TableStore
 from innsight.specs import TableSpec
 
@@ -48,6 +53,14 @@ def read_csv(
     )
 
 
+def stage_extract(spark: SparkSession, csv_dir: str, out_dir: str, spec: TableSpec) -> None:
+    """Parse ``<table>.csv`` of ``csv_dir`` (a file or a folder of files) into
+    ``<table>.parquet`` of ``out_dir``, with each row's place in arrival order."""
+    place = F.struct(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("row_index"))
+    rows = read_csv(spark, f"{csv_dir.rstrip('/')}/{spec.name}.csv", spec)
+    rows.select(*spec.columns, place.alias(ORDER)).write.parquet(raw_path(out_dir, spec.name))
+
+
 def stage_csv(spark: SparkSession, path: str, spec: TableSpec, store: TableStore, table: str | None = None) -> DataFrame:
     """Parse every column of the CSV extract into a staged table of ``store``
     (failing on any malformed value) and return the staged rows."""

@@ -6,6 +6,7 @@ by position inside a file. That order decides which of two rows with one key
 wins, so every raw read carries it as the ``_order`` column, a
 ``(file_name, row_index)`` struct taken from Parquet's hidden file metadata.
 It costs no shuffle and stays exact however the files are split into tasks.
+Extracts staged from another format bring their own ``_order``.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def read_raw(spark: SparkSession, data_dir: str, spec: TableSpec, with_order: bo
     present = set(df.columns)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name in present]
     if with_order:
-        cols.append(order_column())
+        cols.append(F.col(ORDER) if ORDER in present else order_column())
     return df.select(*cols)
 
 
