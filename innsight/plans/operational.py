@@ -37,10 +37,10 @@ from innsight.operators.validation import (
     with_row_rules,
 )
 from innsight.sources.csv import stage_extract
-from innsight.sources.raw import read_raw
+from innsight.sources.raw import ORDER, read_raw
 from innsight.sources.store import TableStore
 from innsight.plans.levels import run_levels
-from innsight.specs import LOAD_LEVELS, LOAD_ORDER, OPERATIONAL, RAW_TABLES, TableSpec
+from innsight.specs import DATE_RANGES, LOAD_LEVELS, LOAD_ORDER, OPERATIONAL, RAW_TABLES, TableSpec
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = T.StructType(
@@ -113,10 +113,14 @@ def commit_batch(
     stored = read_operational(store, table) if store.exists(table) else None
     parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
-    candidates = absent_from(first_per_key(passes_row_rules(raw, spec), [spec.key]), stored, [spec.key])
+    # Only keys and references are judged; the accepted rows are then picked from
+    # the batch by key and place, so free text crosses one shuffle at most.
+    valid = passes_row_rules(raw, spec)
+    judged_columns = dict.fromkeys([spec.key, *spec.alternate_key, *(ref.column for ref in spec.references), ORDER])
+    candidates = absent_from(first_per_key(valid.select(*judged_columns), [spec.key]), stored, [spec.key])
     if memory and store.exists(memory):
         candidates = absent_from(candidates, store.read(memory), [spec.key])
-    # Both writes below read the judged rows; keep them cached between the two
+    # The writes below all read the judged keys; keep them cached in between
     # (a lost cached block is recomputed from the deterministic plan).
     judged = judge_candidates(candidates, spec, stored, parents).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -127,7 +131,10 @@ def commit_batch(
         store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
         if memory:
             store.append(memory, judged.filter(F.size(RULES) > 0).select(spec.key), tag=tag)
-        accepted = normalise_times(judged.filter(F.size(RULES) == 0).select(*spec.columns), spec)
+        places = judged.filter(F.size(RULES) == 0).select(spec.key, ORDER)
+        accepted = normalise_times(valid.join(places, [spec.key, ORDER], "left_semi").select(*spec.columns), spec)
+        if table in DATE_RANGES:
+            accepted = accepted.repartitionByRange(*DATE_RANGES[table])
         return store.append(table, accepted, tag=tag)
     finally:
         judged.unpersist()

@@ -39,7 +39,7 @@ from innsight.operators.scd2 import scd2_merge
 from innsight.plans.levels import run_levels
 from innsight.plans.operational import read_operational
 from innsight.sources.store import TableStore
-from innsight.specs import WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
+from innsight.specs import DATE_RANGES, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -272,7 +272,7 @@ def fact_booking_rows(
     """New booking facts: bookings inside the calendar not yet in the fact table."""
     new = absent_from(bookings_in_calendar(bookings, calendar), existing, ["booking_code"])
     rows = booking_fact_values(new, rooms, dim_hotel, dim_room_type, dim_guest, dim_status).drop("guest_code")
-    return assign_unique_keys(rows, "booking_fact_id", existing)
+    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_bookings"]), "booking_fact_id", existing)
 
 
 def payments_in_calendar(payments: DataFrame, calendar: Calendar) -> DataFrame:
@@ -321,7 +321,7 @@ def fact_payment_rows(
             F.when(F.col("is_refund"), -F.col("amount")).otherwise(F.col("amount")).alias("net_amount"),
         )
     )
-    return assign_unique_keys(rows, "payment_fact_id", existing)
+    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_payments"]), "payment_fact_id", existing)
 
 
 # ------------------------------------------------------------------- build

@@ -283,6 +283,16 @@ FILE_SORT: dict[str, tuple[str, ...]] = {
     "fact_payments": ("payment_date_key",),
 }
 
+# Columns the rows of a large table are split into files by. Each file then covers
+# a short span of dates, and a query on a date range reads few of them. The code
+# comes last, so that a date with very many rows can fill several files.
+DATE_RANGES: dict[str, tuple[str, ...]] = {
+    "bookings": ("check_in_date", "check_out_date", "booking_code"),
+    "payments": ("payment_date", "payment_code"),
+    "fact_bookings": ("check_in_date_key", "check_out_date_key", "booking_code"),
+    "fact_payments": ("payment_date_key", "payment_code"),
+}
+
 # Parents before children: the order in which the operational tables load.
 LOAD_ORDER: tuple[str, ...] = (
     "countries",

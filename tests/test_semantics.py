@@ -1,7 +1,7 @@
 """Load, warehouse and report semantics on tiny hand-made extracts."""
 
 import tempfile
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -253,3 +253,25 @@ def test_later_payment_binds_to_the_new_guest_version(spark):
     assert old_key != new_key
     assert facts == {"P1": old_key, "P2": new_key}
     assert read_warehouse(wh, "fact_bookings").first().guest_key == old_key
+
+
+def test_stored_bookings_are_split_by_date(spark):
+    """Each file covers its own span of check-in dates, so a query on a few nights
+    skips most; free text stays with its booking."""
+    t = base_tables()
+    days = [date(2023, 1, 1) + timedelta(days=i * 37 % 700) for i in range(300)]
+    t["bookings"] = [
+        (*booking(f"B{i}", "G1", 1 + i % 3, day, day + timedelta(days=2), "50.00")[:-1], f"note {i}") for i, day in enumerate(days)
+    ]
+    src, op, _ = _fresh(spark, t)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        load_operational(spark, src, op, run_id="r1")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = read_operational(op, "bookings")
+    assert {(r.booking_code, r.notes) for r in stored.collect()} == {(f"B{i}", f"note {i}") for i in range(300)}
+    spans = stored.groupBy(F.col("_metadata.file_name")).agg(F.min("check_in_date").alias("a"), F.max("check_in_date").alias("b"))
+    spans = sorted((r.a, r.b) for r in spans.collect())
+    assert len(spans) > 3
+    assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:], strict=False))
