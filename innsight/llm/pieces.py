@@ -32,6 +32,9 @@ MARK = "▁"
 BATCH_BYTES = 1 << 20
 """Bytes of distinct words that one suffix array indexes."""
 TEXT_BYTES = 8 << 20
+"""Bytes of texts that are encoded at once."""
+DECODED_IDS = 1 << 20
+"""Ids that are decoded at once: about 100 MB of working memory."""
 LONG_WORD = 200
 _WORD = 8
 
@@ -232,19 +235,22 @@ def _applied(model_path: str, spark, method: str, out: str):
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
         for array in arrays:
-            parts = _parts(array) if method == "encode" else [array]
+            if method == "encode":
+                array = array.cast(pa.string())
+                parts = _parts(array, pc.binary_length(array), TEXT_BYTES)
+            else:
+                parts = _parts(array, pc.list_value_length(array), DECODED_IDS)
             yield pa.concat_arrays([getattr(pieces, method)(part) for part in parts])
 
     return apply
 
 
-def _parts(texts: pa.Array) -> list[pa.Array]:
-    """Runs of rows of about ``TEXT_BYTES``; at least one, if empty."""
-    texts = texts.cast(pa.string())
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=0))
-    bounds = sorted({0, *cuts.tolist(), len(texts)})
-    return [texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:], strict=False)] or [texts]
+def _parts(rows: pa.Array, sizes: pa.Array, limit: int) -> list[pa.Array]:
+    """Runs of rows whose ``sizes`` add up to about ``limit``; at least one, if empty."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // limit, prepend=0))
+    bounds = sorted({0, *cuts.tolist(), len(rows)})
+    return [rows.slice(a, b - a) for a, b in zip(bounds, bounds[1:], strict=False)] or [rows]
 
 
 def encode_pieces(docs: DataFrame, text: Column, model_path: str, out_col: str = "token_ids") -> DataFrame:

@@ -2,11 +2,12 @@ import os
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from innsight.llm.pieces import Pieces, decode_pieces, encode_pieces
+from innsight.llm.pieces import Pieces, _parts, decode_pieces, encode_pieces
 
 ODD = ["", " ", "  two  blanks ", "a\nb\tc", "é é ﬁ", "x\x00y", "漢字かな 🙂🙃", "Zz" * 700, "ab" * 150 + " c" * 90, "it's 100% (ok)...", "　x", "ё" * 5]
 
@@ -37,3 +38,11 @@ def test_odd_rows_round_trip(spark, model):
     rows = back.collect()
     assert len(rows) == len(texts) and all(r["was"] == r["text"] for r in rows)
     assert encode_pieces(docs.limit(0), F.col("text"), model).count() == 0
+
+
+def test_rows_are_cut_into_runs_of_bounded_size():
+    ids = pa.array([[1] * 6, None, [], [2] * 30, [3] * 4, [4] * 7, None], pa.list_(pa.int32()))
+    parts = _parts(ids, pc.list_value_length(ids), 10)
+    assert [row for part in parts for row in part.to_pylist()] == ids.to_pylist()
+    assert max(sum(len(row or []) for row in part.to_pylist()) for part in parts if len(part) > 1) <= 20
+    assert [len(part) for part in _parts(ids.slice(0, 0), pa.array([], pa.int32()), 10)] == [0]
