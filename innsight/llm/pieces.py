@@ -29,12 +29,12 @@ from innsight.llm.chunks import distinct_chunks, gather
 from innsight.llm.text import raw
 
 MARK = "▁"
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 """Bytes of distinct words that one suffix array indexes."""
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 """Bytes of texts that are encoded at once."""
-DECODED_IDS = 1 << 20
-"""Ids that are decoded at once: about 100 MB of working memory."""
+DECODED_IDS = 1 << 18
+"""Ids that are decoded at once: about 25 MB of working memory."""
 LONG_WORD = 200
 _WORD = 8
 
