@@ -1,8 +1,9 @@
 """Removal of a site's boilerplate lines.
 
 A line is boilerplate on its site when it stands on a large share of the
-site's pages: the pages that contain it, divided by all pages of the host. The
-same line can be boilerplate on one site and content on another.
+site's pages: the pages that contain it, divided by all pages of the host, where
+copies of a page count once. The same line can be boilerplate on one site and
+content on another.
 
 Counting needs one narrow row per page and distinct line, combined before the
 shuffle, so one very large site or very common line stays cheap. The lines
@@ -34,27 +35,29 @@ def _line_keys(lines: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, host: Column, text_col: str, max_ratio: float, min_pages: int) -> DataFrame:
     """``(_host, _frequent)``: per host the hashes of the lines that stand on at
-    least ``min_pages`` pages and on more than ``max_ratio`` of the host's."""
-    keyed = pages.select(host.alias("_host"), F.split(text_col, "\n").alias("_lines")).filter("_host IS NOT NULL")
-    totals = materialize(keyed.groupBy("_host").agg(F.count("*").alias("_total")))
-    lines = keyed.select("_host", F.explode(F.array_distinct(_line_keys(F.col("_lines")))).alias("_line"))
-    often = (
-        lines.filter("_line IS NOT NULL").groupBy("_host", "_line").agg(F.count("*").alias("_pages")).filter(F.col("_pages") >= min_pages)
-    )
-    above = often.join(totals, "_host").filter(F.col("_pages") > F.lit(max_ratio) * F.col("_total"))
+    least ``min_pages`` pages and on more than ``max_ratio`` of the host's. Pages
+    with the same lines count once."""
+    lines = F.array_distinct(F.array_compact(_line_keys(F.split(text_col, "\n"))))
+    keyed = pages.select(host.alias("_host"), lines.alias("_lines")).filter("_host IS NOT NULL").distinct()
+    # One null beside each page's lines counts the pages in the same pass.
+    line = F.explode(F.concat("_lines", F.array(F.lit(None).cast("bigint")))).alias("_line")
+    counts = keyed.select("_host", line).groupBy("_host", "_line").agg(F.count("*").alias("_pages"))
+    counts = materialize(counts.filter(F.col("_line").isNull() | (F.col("_pages") >= min_pages)))
+    totals = counts.filter("_line IS NULL").select("_host", F.col("_pages").alias("_total"))
+    above = counts.filter("_line IS NOT NULL").join(totals, "_host").filter(F.col("_pages") > F.lit(max_ratio) * F.col("_total"))
     return materialize(above.groupBy("_host").agg(F.collect_list("_line").alias("_frequent")))
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: Column, text_col: str = "text", max_ratio: float = 0.05, min_pages: int = 5, max_loss: float = 0.5
+    pages: DataFrame, host: Column, text_col: str = "text", max_ratio: float = 0.05, min_pages: int = 5
 ) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of ``text_col``; all other
     columns, rows and the order of lines stay.
 
-    Lines compare without surrounding blanks and count once per page. Blank
-    lines never go. A page that would lose more than ``max_loss`` of its
-    characters is itself a copy of others rather than content with boilerplate
-    around it; it stays whole. So do pages without a host and null texts."""
+    Lines compare without surrounding blanks and count once per page. Copies of a
+    page count as one page, so their content is not taken for boilerplate. Blank
+    lines never go. A page of nothing but boilerplate is left without text. Pages
+    without a host and null texts stay as they are."""
     frequent = boilerplate_lines(pages, host, text_col, max_ratio, min_pages)
     lines = F.split(F.col(f"_page.{text_col}"), "\n")
     rows = pages.select(host.alias("_host"), F.struct("*").alias("_page"))
@@ -64,8 +67,5 @@ def drop_boilerplate_lines(
     kept = F.array_join(
         F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("_present", F.xxhash64(F.trim(line)))), "\n"
     )
-    text = F.col(f"_page.{text_col}")
-    cleaned = marked.select("_page", F.when(F.size("_present") > 0, kept).alias("_kept"))
-    enough = F.length("_kept") >= F.lit(1 - max_loss) * F.length(text)
-    result = F.when(enough, F.col("_kept")).otherwise(text)
-    return cleaned.select(*[result.alias(c) if c == text_col else F.col(f"_page.`{c}`") for c in pages.columns])
+    result = F.when(F.size("_present") > 0, kept).otherwise(F.col(f"_page.{text_col}"))
+    return marked.select(*[result.alias(c) if c == text_col else F.col(f"_page.`{c}`") for c in pages.columns])

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from innsight.llm.lines import drop_boilerplate_lines, page_text
 
 
-def plain(rows, ratio, least, loss):
-    hosts, lines = Counter(h for _, h, _ in rows if h), defaultdict(Counter)
+def plain(rows, ratio, least):
+    pages, lines = defaultdict(set), defaultdict(Counter)
     for _, host, text in rows:
-        lines[host].update({x.strip(" ") for x in (text or "").split("\n")} - {""})
+        if text is not None:
+            pages[host].add(tuple(dict.fromkeys(x.strip(" ") for x in text.split("\n") if x.strip(" "))))
+    for host, found in pages.items():
+        lines[host].update(x for page in found for x in page)
     out = []
     for i, host, text in rows:
         if host and text is not None:
-            often = {x for x, n in lines[host].items() if n >= least and n > ratio * hosts[host]}
-            kept = "\n".join(x for x in text.split("\n") if x.strip(" ") not in often)
-            text = kept if len(kept) >= (1 - loss) * len(text) else text
+            often = {x for x, n in lines[host].items() if n >= least and n > ratio * len(pages[host])}
+            text = "\n".join(x for x in text.split("\n") if x.strip(" ") not in often)
         out.append((i, host, text))
     return sorted(out, key=str)
 
@@ -26,12 +28,21 @@ def test_lines_go_by_their_share_of_the_site(spark):
     rows += [(100, None, "menu\nx"), (101, "a", None), (102, "a", ""), (103, "a", "menu\nmenu\nlast words of the page"), (103, "a", " menu\nq"),
              (104, "a", "long " * 60_000 + "\nfooter")]
     frame = spark.createDataFrame(rows, "page_id bigint, _line string, text string")
-    got = drop_boilerplate_lines(frame, F.col("_line"), "text", 0.3, 5, 0.5)
+    got = drop_boilerplate_lines(frame, F.col("_line"), "text", 0.3, 5)
     assert got.columns == frame.columns
-    assert sorted(map(tuple, got.collect()), key=str) == plain(rows, 0.3, 5, 0.5)
+    assert sorted(map(tuple, got.collect()), key=str) == plain(rows, 0.3, 5)
     assert drop_boilerplate_lines(frame.limit(0), F.col("_line")).count() == 0
 
 
+def test_short_pages_lose_their_boilerplate_and_copies_keep_their_content(spark):
+    rows = [(i, "a", f"menu\nfooter of the site\nstory {i}") for i in range(20)]
+    rows += [(20, "a", "menu\nfooter of the site\nhi"), (21, "a", "menu\nfooter of the site")]
+    rows += [(i, "a", "one text\nthat was\nstored often ") for i in range(30, 60)]
+    frame = spark.createDataFrame(rows, "page_id bigint, host string, text string")
+    got = {r["page_id"]: r["text"] for r in drop_boilerplate_lines(frame, F.col("host")).collect()}
+    assert got == {i: f"story {i}" for i in range(20)} | {20: "hi", 21: ""} | {i: "one text\nthat was\nstored often " for i in range(30, 60)}
+
+
 def test_page_text_reads_what_is_shown(spark):
     html = '<html><style>p{}</style><script>var t="</p>";</script><!-- <b>ad</b> --><h1>Title</h1>\n<p> one<br>two</p></html>'
     frame = spark.createDataFrame([(html,), (None,), ("",)], "html string")
