@@ -95,6 +95,7 @@ class Items:
             return
         first, last = first[at], np.searchsorted(self.gram, grams[at], "right")
         item = self.owner[np.arange((last - first).sum()) + np.repeat(first - np.cumsum(last - first) + (last - first), last - first)]
+        yield from self._longer(grams, rows, np.repeat(row[at], last - first), item, least)
         seen = np.unique(np.stack((np.repeat(at, last - first), self.lengths[item])), axis=1)
         # Every window of an item's length that holds the shared shingle.
         span = seen[1] - self.size + 1
@@ -120,6 +121,27 @@ class Items:
             if similarity >= least:
                 yield int(row[start[window]]), found, int(start[window]), int(length[window]), similarity
 
+    def _longer(
+        self, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, least: float
+    ) -> Iterator[tuple[int, int, int, int, float]]:
+        """Matches of whole texts with items longer than they are. ``row`` and
+        ``item`` name both sides of every shared shingle."""
+        words = np.diff(rows)
+        short = words[row] < self.lengths[item]
+        pairs, shared = np.unique(row[short] * len(self.ids) + item[short], return_counts=True)
+        row, item = np.divmod(pairs, len(self.ids))
+        own, wanted = words[row] - self.size + 1, self.lengths[item] - self.size + 1
+        # A repeated shingle is counted more than once here, so this bound loses no match.
+        most = np.minimum(shared, own)
+        close = most / (own + wanted - most) >= least
+        for r, found in zip(row[close].tolist(), item[close].tolist(), strict=True):
+            start, stop = int(rows[r]), int(rows[r + 1])
+            counts = Counter(grams[start : stop - self.size + 1].tolist())
+            common = (counts & self.counts[found]).total()
+            similarity = common / (counts.total() + self.counts[found].total() - common)
+            if similarity >= least:
+                yield r, found, start, stop - start, similarity
+
     def _within_radius(self, prints: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, int]]:
         pairs = []
         for block, (items, bounds) in enumerate(self.near):

@@ -18,7 +18,7 @@ def plain(docs, items, least=0.8):
             target = re.findall(r"[^\W_]+", (wanted or "").lower())
             n, k = len(target), min(5, len(target))
             grams = partial(count_grams, k)
-            for at in range(len(words) - n + 1) if n else ():
+            for at in range(max(1, len(words) - n + 1)) if n and len(words) >= k else ():
                 a, b = grams(words[at : at + n]), grams(target)
                 similarity = (a & b).total() / (a | b).total()
                 if similarity >= least:
@@ -44,11 +44,15 @@ def test_matches_equal_brute_force(spark):
                 leak[rng.randrange(len(leak))] = "changed"
             words[10:10] = leak
         docs.append((i, rng.choice([" ", ", ", "\n"]).join(words).upper() if i % 5 == 0 else " ".join(words)))
+    for i, text in items[:30]:
+        words = text.split()
+        docs += [(1000 + 10 * i + cut, " ".join(words[cut // 2 : len(words) - cut + cut // 2])) for cut in (1, 2, 5, 9)]
     docs += [(900, None), (901, ""), (902, "x " * 6_000 + items[7][1])]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, item_id int")
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     want = plain(docs, items)
     assert len(want) > 60
+    assert sum(doc >= 1000 for doc, _ in want) > 20
     for per_pass in (10, 5000):
         got = contaminated(frame, bench, items_per_pass=per_pass).collect()
         assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
