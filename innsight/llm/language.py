@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm.sizes import broadcast_if_small
 from innsight.llm.text import column, slices
+from innsight.session import materialize
 
 SPAN = 512
 UNKNOWN = "und"
@@ -146,15 +147,18 @@ def language_samples(
     labelled: DataFrame, text_col: str, lang_col: str, order: Column, rows: int = 400, letters: int = 24_000
 ) -> dict[str, str]:
     """Sample text per language: the ``rows`` first documents by ``order``, a hash of
-    the document's id, and an equal share of ``letters`` characters from each. The bound keeps the
-    automata small enough to send to every task."""
-    share = F.substring(F.col(text_col), 1, max(1, letters // rows)).alias("text")
-    usable = F.col(text_col).rlike(r"\p{L}").alias("usable")
-    named = labelled.select(F.col(lang_col).alias("lang"), share, usable, order.alias("at")).filter("lang IS NOT NULL")
-    sizes = named.groupBy("lang").agg(F.count("*").alias("n"))
+    the document's id, and an equal share of ``letters`` characters from each. A language
+    with fewer documents gives longer shares. Each is cut at a place drawn by ``order``, as
+    texts often begin alike. The bound keeps the automata small enough to send to every task."""
+    named = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order.alias("at"))
+    named = named.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = materialize(named.groupBy("lang").agg(F.count("*").alias("n")))
     # A draw of some more rows than needed keeps the ranking small at any size.
     drawn = F.pmod("at", F.lit(1 << 30)) * F.col("n").cast("double") < F.lit(16.0 * rows * (1 << 30))
-    ranked = named.join(broadcast_if_small(sizes, F.lit(1)), "lang").filter(drawn & F.col("usable")).withColumn(
+    share = F.greatest(F.lit(1), F.floor(F.lit(letters) / F.least("n", F.lit(rows)))).cast("int")
+    start = 1 + F.pmod(F.xxhash64("at"), F.greatest(F.lit(1), F.length("text") - share + 1))
+    cut = F.substring(F.col("text"), start.cast("int"), share).alias("text")
+    ranked = named.join(broadcast_if_small(sizes, F.lit(1)), "lang").filter(drawn).select("lang", "at", cut).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
     )
     samples: dict[str, list[str]] = {}

@@ -62,6 +62,17 @@ def test_odd_texts(spark):
     assert language_samples(labelled, "text", "lang", F.col("doc_id")) == {}
 
 
+def test_rare_languages_are_sampled_as_fully_as_common_ones(spark):
+    rows = [(i, "common", "same start " * 10 + f"text{i} " * 200) for i in range(900)]
+    rows += [(1000 + i, "rare", "same start " * 10 + f"mot{i} " * 4_000) for i in range(2)]
+    rows += [(2000 + i, "rare", "12 !!") for i in range(50)] + [(3000, "short", "peu de mots")]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    samples = language_samples(labelled, "text", "lang", F.xxhash64("doc_id"))
+    assert {lang: len(text) for lang, text in samples.items()} == {"common": 24_000, "rare": 24_000, "short": 11}
+    assert all(samples["rare"].count(word) > 1_900 for word in ("mot0", "mot1"))
+    assert samples["common"].count("text") > 5 * samples["common"].count("same")
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
