@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from innsight.llm.decontaminate import contaminated
 from innsight.llm.language import identify_language, language_samples
 from innsight.llm.lines import drop_boilerplate_lines, page_text
+from innsight.llm.manifest import audit_rows
 from innsight.llm.packing import pack_documents
 from innsight.llm.pieces import decode_pieces, encode_pieces
 from innsight.llm.quality import QualityModel, score_quality, train_quality
@@ -106,3 +107,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeats(_table(spark, folder, "documents"), "doc_id", "text", 100)
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.cast("bigint").alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(docs: DataFrame) -> DataFrame:
+    """Merkle proof of every document of ``docs``, one tree per language, and whether
+    its ``received_text`` still gives the root. Proofs are reduced to their digests."""
+    own = ["doc_id", "source", "lang", "n_chars"]
+    stored, received = ([F.col(c) for c in [*own, text]] for text in ("text", "received_text"))
+    proven = audit_rows(docs, "doc_id", "lang", stored, received)
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
