@@ -16,6 +16,7 @@ from innsight.llm.language import identify_language, language_samples
 from innsight.llm.lines import drop_boilerplate_lines, page_text
 from innsight.llm.manifest import audit_rows
 from innsight.llm.packing import pack_documents
+from innsight.llm.personal import KINDS, personal_data
 from innsight.llm.pieces import decode_pieces, encode_pieces
 from innsight.llm.quality import QualityModel, score_quality, train_quality
 from innsight.llm.repeats import remove_repeats
@@ -116,3 +117,18 @@ def document_proofs(docs: DataFrame) -> DataFrame:
     stored, received = ([F.col(c) for c in [*own, text]] for text in ("text", "received_text"))
     proven = audit_rows(docs, "doc_id", "lang", stored, received)
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the spans that fit strict
+    patterns, and the places of all spans found."""
+    found = personal_data(_table(spark, folder, "documents"), "doc_id", "text")
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(places(strict), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
