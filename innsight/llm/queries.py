@@ -20,6 +20,7 @@ from innsight.llm.personal import KINDS, personal_data
 from innsight.llm.pieces import decode_pieces, encode_pieces
 from innsight.llm.quality import QualityModel, score_quality, train_quality
 from innsight.llm.repeats import remove_repeats
+from innsight.llm.runs import periodic_runs
 from innsight.llm.simhash import near_duplicate_groups
 from innsight.llm.topk import top_k
 
@@ -132,3 +133,21 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(number, KINDS), F.sha2(places(strict), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document of ``docs``: their number, the one that
+    repeats most often, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs(docs, "doc_id", "text")
+    repeats = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("repeats"), r["start"], r["period"], r["length"]))
+    most = F.get(F.array_sort(repeats), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("most", most)
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[F.col(f"most.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
