@@ -12,13 +12,16 @@ strings with one anchor form a section.
 * A section whose anchor occurs once in the corpus has no repeated string.
 * Sections equal as a whole are kept once, as their earliest occurrence: all
   strings of the later ones start earlier.
-* Different sections on one anchor may share some strings. Their texts are
-  indexed by a suffix array, where equal strings are neighbours and the earliest
-  of each run stays.
-
-An anchor can stand in very many different sections (a short line that all pages
-carry). Beyond ``CROWD`` of them no task could index them together; their strings
-are then grouped one by one, each task keeping the earliest it has seen.
+* Different sections on one anchor may share some strings. They are cut into parts
+  whose strings all hold a longer stretch around the anchor, and parts are compared
+  where that stretch is equal. One that stands alone has no repeated string, and parts
+  equal as a whole are again kept once. The rest is indexed by a suffix array, where
+  equal strings are neighbours and the earliest of each run stays.
+
+A stretch can stand in very many different parts (a line that all pages carry, with
+other text around it). They are cut again, round a longer stretch each time, until one
+suffix array can hold those that still meet. A part of one string always is equal as a
+whole, so this ends, and few strings are ever looked at one by one.
 """
 
 from __future__ import annotations
@@ -37,11 +40,12 @@ from innsight.llm.text import column, mix, prefix_hashes, raw, slices
 from innsight.session import checkpoint_root
 
 ANCHOR = 24
-CROWD = 1000
+INDEXED = 1000
+"""Most different parts that one suffix array holds."""
 BLOCK = 1 << 18
 _PLACE_BITS = 24
-_SHARED = 76
-"""Leading bytes of the part that all strings of a bundle share, of ``length`` 100."""
+_PART_STRINGS = (25, 9, 3, 1)
+"""Most strings of a part, each time that sections are cut."""
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -130,40 +134,28 @@ def repeated_strings(texts: list[bytes], order: list, length: int) -> list[tuple
     return out
 
 
-def _bundles(texts: list[bytes], inner: list[int], strings: list[int], length: int) -> list[list[tuple[int, int, int]]]:
-    """Cut sections of one anchor into runs of strings that all hold a longer
-    stretch around the anchor, and gather runs with an equal stretch:
-    ``(section, first string, strings)``. A run alone has no partner."""
-    step = length - _SHARED + 1 if length > _SHARED else 1
-    groups: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
-    for i, (text, anchor, count) in enumerate(zip(texts, inner, strings, strict=True)):
-        for part in range((anchor - count + 1) // step, anchor // step + 1):
-            low, high = max(0, anchor - part * step - step + 1), min(count - 1, anchor - part * step)
-            shared = text[anchor - part * step : anchor - part * step - step + 1 + length] if part * step <= anchor else b""
-            groups.setdefault((part, shared), []).append((i, low, high - low + 1))
-    return [g for g in groups.values() if len(g) > 1]
-
-
 _FOUND = "id bigint, version bigint, start int, strings int"
+_GROUP = ["anchor", "part", "stretch"]
 
 
-def _index_sections(length: int):
-    """Sections of one anchor, adjacent in a partition, to the strings that repeat."""
+def _index_parts(most: int, length: int):
+    """Parts of one group, adjacent in a partition, to the strings that repeat. All
+    strings hold the group's whole stretch, so one byte that no text has stands for it."""
 
     def repeated(rows: list[dict]) -> Iterator[tuple]:
-        texts, inner, strings = ([r[c] for r in rows] for c in ("text", "inner", "strings"))
-        for bundle in _bundles(texts, inner, strings, length):
-            parts = [texts[i][low : low + n - 1 + length] for i, low, n in bundle]
-            places = [(rows[i]["id"], rows[i]["version"], rows[i]["start"] + low) for i, low, _ in bundle]
-            for part, start in repeated_strings(parts, [(p[0], 0, p[2]) for p in places], length):
-                yield (*places[part][:2], places[part][2] + start, 1)
+        texts = []
+        for r in rows:
+            at = r["inner"] - r["part"] * most
+            texts.append(r["text"][:at] + b"\xff" + r["text"][at + length - most + 1 :])
+        for i, start in repeated_strings(texts, [(r["id"], 0, r["start"]) for r in rows], most):
+            yield rows[i]["id"], rows[i]["version"], rows[i]["start"] + start, 1
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
             out: list[tuple] = []
             for row in batch.to_pylist():
-                if held and held[0]["anchor"] != row["anchor"]:
+                if held and any(held[0][c] != row[c] for c in _GROUP):
                     out += repeated(held)
                     held = []
                 held.append(row)
@@ -173,6 +165,48 @@ def _index_sections(length: int):
     return indexed
 
 
+def _parts(sections: DataFrame, most: int, length: int) -> DataFrame:
+    """Cut sections into parts of up to ``most`` strings. Strings are told apart by how
+    far into them the anchor stands, so equal strings fall into equal parts. ``stretch``
+    is a hash of what all strings of such a part share."""
+    part = F.explode(F.expr(f"sequence((inner - strings + 1) DIV {most}, inner DIV {most})")).alias("part")
+    ranges = sections.select("*", part).withColumns(
+        {"low": F.expr(f"greatest(0, inner - part * {most} - {most - 1})"), "high": F.expr(f"least(strings - 1, inner - part * {most})")}
+    )
+    return ranges.select(
+        *("id", "version", "anchor", "part"),
+        F.expr(f"xxhash64(substring(text, inner - part * {most} + 1, {length - most + 1}))").alias("stretch"),
+        F.expr("start + low").alias("start"),
+        F.expr("high - low + 1").alias("strings"),
+        F.expr("inner - low").alias("inner"),
+        F.expr(f"substring(text, low + 1, high - low + {length})").alias("text"),
+    ).withColumn("content", F.xxhash64("inner", "text"))
+
+
+def _shared_strings(sections: DataFrame, length: int) -> DataFrame:
+    """Strings of different sections that stand in an earlier one too."""
+    found = []
+    for most in _PART_STRINGS:
+        parts = _parts(sections, most, length)
+        place = F.min(F.struct("id", "start", "version", "strings", "inner")).alias("first")
+        distinct = _stored(parts.groupBy(*_GROUP, "content").agg(place, F.count("*").alias("copies"), F.first("text").alias("text")))
+        several = distinct.filter("copies > 1").select(*_GROUP, "content", "first")
+        later = parts.drop("text").join(several, [*_GROUP, "content"]).filter("struct(id, start) > struct(first.id, first.start)")
+        found.append(later.select("id", "version", "start", "strings"))
+
+        groups = _stored(distinct.groupBy(*_GROUP).agg(F.count("*").alias("texts")).filter("texts > 1"))
+        meeting = distinct.join(groups, _GROUP).select(*_GROUP, "texts", "first.*", "text")
+        near = meeting.filter(F.col("texts") <= INDEXED).drop("texts").repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+        found.append(near.mapInArrow(_index_parts(most, length), _FOUND))
+        if groups.filter(F.col("texts") > INDEXED).isEmpty():
+            break
+        sections = _stored(meeting.filter(F.col("texts") > INDEXED).drop("texts", "part", "stretch"))
+    result = found[0]
+    for more in found[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 def _found(rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [()] * 4
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
@@ -181,7 +215,7 @@ def _found(rows: list[tuple]) -> pa.RecordBatch:
 
 def _section_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Chosen sections with their texts."""
-    fields = F.struct("start", "strings", "inner", "anchor", "crowded")
+    fields = F.struct("start", "strings", "inner", "anchor")
     lists = _stored(wanted.groupBy("id", "version").agg(F.collect_list(fields).alias("sections")))
     joined = docs.join(broadcast_if_small(lists, 4 * F.size("sections")), ["id", "version"])
     each = joined.select("id", "version", F.col("text").cast("binary").alias("whole"), F.explode("sections").alias("s"))
@@ -207,18 +241,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     mixed = shared.filter("mixed").drop("first", "mixed")
     contents = _stored(mixed.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "version", "strings", "inner")).alias("first")))
     copies = mixed.join(contents, ["anchor", "content"]).filter("struct(id, start) > struct(first.id, first.start)")
-    crowds = contents.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"))
-    wanted = contents.select("anchor", "first.*").join(crowds, "anchor")
-    texts = _stored(_section_texts(docs, wanted, length))
-
-    near = texts.filter("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    indexed = near.mapInArrow(_index_sections(length), _FOUND)
-
-    each = texts.filter("crowded").select("id", "version", "start", "text", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("at"))
-    strings = each.select("id", "version", (F.col("start") + F.col("at")).alias("start"), F.expr(f"substring(text, at + 1, {length})").alias("string"))
-    earliest = _stored(strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"))
-    crowded = strings.join(earliest, "string").filter("struct(id, start) > first").select("id", "version", "start", F.lit(1).alias("strings"))
-    return later.unionAll(copies.select(*later.columns)).unionAll(indexed).unionAll(crowded)
+    texts = _stored(_section_texts(docs, contents.select("anchor", "first.*"), length))
+    return later.unionAll(copies.select(*later.columns)).unionAll(_shared_strings(texts, length))
 
 
 def merge_spans(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
