@@ -70,11 +70,13 @@ def assign_surrogate_keys(
     return keyed.select(key, *[c for c in new_rows.columns if c != key])
 
 
-def assign_unique_keys(new_rows: DataFrame, key: str, existing: DataFrame | None = None) -> DataFrame:
-    """Give ``new_rows`` unique keys above every key in ``existing`` without
-    ordering them: ``monotonically_increasing_id`` packs the task index into
+def assign_unique_keys(
+    new_rows: DataFrame, key: str, existing: DataFrame | None = None, above: int | None = None
+) -> DataFrame:
+    """Give ``new_rows`` unique keys above every key in ``existing`` (or above a
+    largest key that is known already) without ordering them: ``monotonically_increasing_id`` packs the task index into
     the high bits, so keys stay unique even when a task is retried, and no
     shuffle or sort is needed. For large fact tables written once."""
-    start = max_key(existing, key) + 1
+    start = (max_key(existing, key) if above is None else above) + 1
     keyed = new_rows.withColumn(key, (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
     return keyed.select(key, *[c for c in new_rows.columns if c != key])

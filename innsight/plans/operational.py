@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from innsight.operators.dedupe import absent_from, first_per_key
+from innsight.operators.positions import at_places
 from innsight.operators.validation import (
     RULES,
     alternate_key_sharing,
@@ -113,8 +114,9 @@ def commit_batch(
     stored = read_operational(store, table) if store.exists(table) else None
     parents = {ref.parent: read_operational(parents_store, ref.parent) for ref in spec.references}
 
-    # Only keys and references are judged; the accepted rows are then picked from
-    # the batch by key and place, so free text crosses one shuffle at most.
+    # Only keys and references are judged. The accepted rows of growing tables are then
+    # picked by their places as the batch is read again, so free text crosses one
+    # shuffle at most: the one that sorts it into date ranges.
     valid = passes_row_rules(raw, spec)
     judged_columns = dict.fromkeys([spec.key, *spec.alternate_key, *(ref.column for ref in spec.references), ORDER])
     candidates = absent_from(first_per_key(valid.select(*judged_columns), [spec.key]), stored, [spec.key])
@@ -131,8 +133,9 @@ def commit_batch(
         store.append(f"{QUARANTINE}/{table}", quarantine, tag=tag)
         if memory:
             store.append(memory, judged.filter(F.size(RULES) > 0).select(spec.key), tag=tag)
-        places = judged.filter(F.size(RULES) == 0).select(spec.key, ORDER)
-        accepted = normalise_times(valid.join(places, [spec.key, ORDER], "left_semi").select(*spec.columns), spec)
+        places = judged.filter(F.size(RULES) == 0).select(ORDER)
+        accepted = at_places(valid, places) if table in DATE_RANGES else valid.join(places, ORDER, "left_semi")
+        accepted = normalise_times(accepted.select(*spec.columns), spec)
         if table in DATE_RANGES:
             accepted = accepted.repartitionByRange(*DATE_RANGES[table])
         return store.append(table, accepted, tag=tag)

@@ -9,6 +9,11 @@ closes versions), and a rerun on unchanged input adds nothing.
 Dimensions are written before the facts read them back, so fact rows always
 refer to stored keys. Bookings or payments with a date outside the calendar
 are quarantined instead of written.
+
+Tables made from bookings or payments remember which stored parts they have
+seen. A run reads the parts that came since and compares nothing with stored
+facts, as a code is loaded only once. Where the source was rewritten, or the
+calendar changed, it reads everything and adds what is missing.
 """
 
 from __future__ import annotations
@@ -34,12 +39,12 @@ from innsight.functions import (
 )
 from innsight.operators.dedupe import absent_from
 from innsight.operators.intervals import date_spine
-from innsight.operators.keys import assign_surrogate_keys, assign_unique_keys
+from innsight.operators.keys import assign_surrogate_keys, assign_unique_keys, max_key
 from innsight.operators.scd2 import scd2_merge
 from innsight.plans.levels import run_levels
 from innsight.plans.operational import read_operational
 from innsight.sources.store import TableStore
-from innsight.specs import DATE_RANGES, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
+from innsight.specs import DATE_RANGES, OPERATIONAL, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -268,11 +273,13 @@ def fact_booking_rows(
     dim_status: DataFrame,
     existing: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    above: int | None = None,
 ) -> DataFrame:
-    """New booking facts: bookings inside the calendar not yet in the fact table."""
+    """New booking facts: bookings inside the calendar not yet in the fact table.
+    Their ids follow the stored ones, or ``above`` where that is known."""
     new = absent_from(bookings_in_calendar(bookings, calendar), existing, ["booking_code"])
     rows = booking_fact_values(new, rooms, dim_hotel, dim_room_type, dim_guest, dim_status).drop("guest_code")
-    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_bookings"]), "booking_fact_id", existing)
+    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_bookings"]), "booking_fact_id", existing, above)
 
 
 def payments_in_calendar(payments: DataFrame, calendar: Calendar) -> DataFrame:
@@ -294,9 +301,10 @@ def fact_payment_rows(
     dim_method: DataFrame,
     existing: DataFrame | None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    above: int | None = None,
 ) -> DataFrame:
     """New payment facts: payments in the calendar not yet in the fact table,
-    whether or not their booking has a fact."""
+    whether or not their booking has a fact. Ids as for bookings."""
     new = absent_from(payments_in_calendar(payments, calendar), existing, ["payment_code"])
     booking_keys = (
         bookings.select("booking_code", "room_id", "guest_code")
@@ -321,10 +329,57 @@ def fact_payment_rows(
             F.when(F.col("is_refund"), -F.col("amount")).otherwise(F.col("amount")).alias("net_amount"),
         )
     )
-    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_payments"]), "payment_fact_id", existing)
+    return assign_unique_keys(rows.repartitionByRange(*DATE_RANGES["fact_payments"]), "payment_fact_id", existing, above)
 
 
 # ------------------------------------------------------------------- build
+class Progress:
+    """What a warehouse table has yet to take from a growing operational table.
+
+    ``rows`` are those of the parts it has not seen, and ``stored`` is None, as they
+    can't be in it yet; or else ``rows`` are all rows and ``stored`` what the table holds.
+    ``last`` is the note left with the newest part of the table."""
+
+    def __init__(self, op: TableStore, wh: TableStore, table: str, source: str, calendar: Calendar):
+        self._wh, self._table = wh, table
+        now = op.parts(source)
+        names = [p.rsplit("/", 1)[1] for p in now]
+        self.state = {"seen": names, "calendar": str(calendar)}
+        self.last = wh.note(table) or {}
+        seen = set(self.last.get("seen", ()))
+        self.continues = bool(seen) and self.last["calendar"] == str(calendar) and seen <= set(names)
+        new = [p for p, name in zip(now, names, strict=True) if not self.continues or name not in seen]
+        old = [p for p in now if p not in new]
+        schema = OPERATIONAL[source].schema
+        self.rows, self.before = op.read(source, schema, new), op.read(source, schema, old)
+        self.news = bool(new) or not wh.exists(table)
+        self.stored = None if self.continues or not wh.exists(table) else wh.read(table)
+
+    def largest(self, key: str) -> int:
+        """The largest key issued so far. Keys only grow, so the newest part holds it,
+        or the note does if that part is empty."""
+        if not self.continues:
+            return max_key(self.stored, key)
+        newest = self._wh.read(self._table, parts=self._wh.parts(self._table)[-1:])
+        return max_key(newest, key) or self.last["above"]
+
+    def commit(self, rows: DataFrame, tag: str, **note: int) -> None:
+        """Append ``rows`` and remember the parts they were made from."""
+        self._wh.write_note(self._table, tag, self.state | note)
+        schema = WAREHOUSE_SCHEMAS.get(self._table)
+        self._wh.append(self._table, rows.select(*schema.names) if schema else rows, tag=tag)
+
+
+def _new_bridge_rows(progress: Progress, dim_guest: DataFrame) -> DataFrame:
+    """Bridge rows of new bookings, and of earlier ones whose guests have a new version."""
+    rows = bridge_rows(progress.rows, dim_guest, progress.stored)
+    if not progress.continues:
+        return rows
+    closed = dim_guest.filter(~F.col("is_current")).select("guest_code")
+    opened = dim_guest.filter(F.col("guest_key") > progress.last["above"]).join(closed, "guest_code", "left_semi")
+    return rows if opened.isEmpty() else rows.unionByName(bridge_rows(progress.before, opened, None))
+
+
 def build_warehouse(
     op: TableStore,
     wh: TableStore,
@@ -356,32 +411,43 @@ def build_warehouse(
         "dim_booking_status": lambda: dim_booking_status_rows(
             opr("booking_statuses"), _existing(wh, "dim_booking_status")
         ),
-        "dim_payment_method": lambda: dim_payment_method_rows(opr("payments"), _existing(wh, "dim_payment_method")),
-        "bridge_booking_guests": lambda: bridge_rows(
-            opr("bookings"), whr("dim_guest"), _existing(wh, "bridge_booking_guests")
-        ),
-        "fact_bookings": lambda: fact_booking_rows(
-            opr("bookings"),
-            opr("rooms"),
-            whr("dim_hotel"),
-            whr("dim_room_type"),
-            whr("dim_guest"),
-            whr("dim_booking_status"),
-            _existing(wh, "fact_bookings"),
-            calendar,
-        ),
-        "fact_payments": lambda: fact_payment_rows(
-            opr("payments"),
-            opr("bookings"),
-            opr("rooms"),
-            whr("dim_hotel"),
-            whr("dim_guest"),
-            whr("dim_payment_method"),
-            _existing(wh, "fact_payments"),
-            calendar,
-        ),
     }
 
+    def payment_methods(new: Progress) -> None:
+        new.commit(dim_payment_method_rows(new.rows, _existing(wh, "dim_payment_method")), tag)
+
+    def bridge(new: Progress) -> None:
+        guests = whr("dim_guest")
+        new.commit(_new_bridge_rows(new, guests), tag, above=max_key(guests, "guest_key"))
+
+    def booking_facts(new: Progress) -> None:
+        above = new.largest("booking_fact_id")
+        dims = (whr(t) for t in ("dim_hotel", "dim_room_type", "dim_guest", "dim_booking_status"))
+        new.commit(fact_booking_rows(new.rows, opr("rooms"), *dims, new.stored, calendar, above), tag, above=above)
+
+    def payment_facts(new: Progress) -> None:
+        above = new.largest("payment_fact_id")
+        dims = (whr(t) for t in ("dim_hotel", "dim_guest", "dim_payment_method"))
+        rows = fact_payment_rows(new.rows, opr("bookings"), opr("rooms"), *dims, new.stored, calendar, above)
+        new.commit(rows, tag, above=above)
+
+    growing: dict[str, tuple[str, Callable[[Progress], None]]] = {
+        "dim_payment_method": ("payments", payment_methods),
+        "bridge_booking_guests": ("bookings", bridge),
+        "fact_bookings": ("bookings", booking_facts),
+        "fact_payments": ("payments", payment_facts),
+    }
+
+    def quarantine_outside(table: str, source: str, outside: Callable[[DataFrame, Calendar], DataFrame]) -> None:
+        new = Progress(op, wh, table, source, calendar)
+        if wh.has_tag(table, tag) or not new.news:
+            return
+        if new.stored is not None:  # restated as a whole
+            wh.write_note(table, tag, new.state)
+            wh.replace(table, outside(new.rows, calendar), tag=tag)
+        else:
+            new.commit(outside(new.rows, calendar), tag)
+
     def step(table: str) -> None:
         if wh.has_tag(table, tag):
             return
@@ -389,8 +455,13 @@ def build_warehouse(
             snapshot = dim_guest_snapshot(opr("guests"), opr("countries"), _existing(wh, "dim_guest"), as_of)
             wh.replace("dim_guest", snapshot.select(*WAREHOUSE_SCHEMAS["dim_guest"].names), tag=tag)
         elif table == OUTSIDE_CALENDAR:
-            wh.replace(PAYMENTS_OUTSIDE, payments_outside_calendar(opr("payments"), calendar), tag=tag)
-            wh.replace(OUTSIDE_CALENDAR, bookings_outside_calendar(opr("bookings"), calendar), tag=tag)
+            quarantine_outside(PAYMENTS_OUTSIDE, "payments", payments_outside_calendar)
+            quarantine_outside(OUTSIDE_CALENDAR, "bookings", bookings_outside_calendar)
+        elif table in growing:
+            source, build = growing[table]
+            new = Progress(op, wh, table, source, calendar)
+            if new.news or table == "bridge_booking_guests":
+                build(new)
         else:
             wh.append(table, builders[table]().select(*WAREHOUSE_SCHEMAS[table].names), tag=tag)
 

@@ -17,6 +17,7 @@ and object stores.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 
@@ -76,8 +77,9 @@ class TableStore:
         return any(p[2] == tag and p[4] for p in self._all_parts(table))
 
     # ------------------------------------------------------------ reading
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        paths = self.parts(table)
+    def read(self, table: str, schema: T.StructType | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The table's current rows, or those of the given ``parts`` of it."""
+        paths = self.parts(table) if parts is None else parts
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {table!r} has no committed rows under {self.root}")
@@ -129,5 +131,23 @@ class TableStore:
             out.close()
         return full
 
+    def read_marker(self, relative: str) -> str:
+        stream = self._fs.open(self._Path(f"{self.root}/{relative}"))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_note(self, table: str, tag: str, note: dict) -> None:
+        """Remember ``note`` with the part about to be written under ``tag``. It counts
+        only once that part is committed, so both take effect together."""
+        self.write_marker(f"{table}/_notes/{tag}", json.dumps(note))
+
+    def note(self, table: str) -> dict | None:
+        """The note of the newest part; None if it was written without one."""
+        newest = _PART.match(self.parts(table)[-1].rsplit("/", 1)[1]) if self.exists(table) else None
+        relative = f"{table}/_notes/{newest.group(3)}" if newest and newest.group(3) else None
+        return json.loads(self.read_marker(relative)) if relative and self.marker_exists(relative) else None
+
     def marker_exists(self, relative: str) -> bool:
         return bool(self._fs.exists(self._Path(f"{self.root}/{relative}")))

@@ -4,6 +4,7 @@ load from CSV, on small rows made up for the tests and on a scaled data set."""
 import csv
 import os
 import random
+import tempfile
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -17,8 +18,9 @@ from innsight import jobs
 from innsight.plans import corrections, sharing
 from innsight.plans.operational import load_operational, load_operational_from_csv, read_operational
 from innsight.plans.room_moves import resolve_double_bookings
-from innsight.plans.warehouse import build_warehouse, read_warehouse
+from innsight.plans.warehouse import DEFAULT_CALENDAR, Calendar, Progress, build_warehouse, read_warehouse
 from innsight.plans.workspace import new_workspace
+from innsight.sources.store import TableStore
 from innsight.specs import LOAD_ORDER, NOT_LIVE, OPERATIONAL
 
 STAY = (date(2024, 5, 1), date(2024, 5, 3))
@@ -162,3 +164,34 @@ def test_room_moves_in_crowded_types(spark):
     moves = resolve_double_bookings(bookings, rooms, RUN).collect()
     assert any(m.new_room_id is None for m in moves) and any(m.new_room_id not in (None, m.room_id) for m in moves)
     _check_moves(bookings.collect(), rooms.collect(), moves)
+
+
+def test_later_build_reads_only_parts_it_has_not_seen(spark):
+    tables = base_tables()
+    days = (date(2024, 1, 30), date(2024, 2, 6))
+    tables["bookings"] = [booking("B1", "G1", 1, *days, "700.00"), booking("B2", "G2", 2, *days, "70.00")]
+    tables["payments"] = [payment("P1", "B1", "700.00")]
+    root = tempfile.mkdtemp(prefix="innsight-parts-")
+    write_extracts(spark, f"{root}/first", tables)
+    tables["bookings"] = [booking("B1", "G1", 1, *days, "1.00"), booking("B3", "G2", 2, *days, "30.00"), booking("B4", "G2", 2, date(2024, 1, 1), date(2028, 2, 2), "9.00")]
+    tables["payments"] = [payment("P2", "B1", "5.00"), payment("P3", "B3", "6.00")]
+    write_extracts(spark, f"{root}/second", tables)
+
+    op, wh, at_once = (TableStore(spark, f"{root}/{name}") for name in ("op", "wh", "at_once"))
+    load_operational(spark, f"{root}/first", op, run_id="1")
+    build_warehouse(op, wh, RUN, run_id="1")
+    assert not Progress(op, wh, "fact_bookings", "bookings", DEFAULT_CALENDAR).news
+    load_operational(spark, f"{root}/second", op, run_id="2")
+    for table, source in (("fact_bookings", "bookings"), ("bridge_booking_guests", "bookings"), ("fact_payments", "payments")):
+        new = Progress(op, wh, table, source, DEFAULT_CALENDAR)
+        assert new.stored is None and all("run-2" in f for f in new.rows.inputFiles())
+    assert not Progress(op, wh, "fact_bookings", "bookings", Calendar(date(2020, 1, 1))).continues
+    build_warehouse(op, wh, RUN, run_id="2")
+    build_warehouse(op, wh, RUN, run_id="3")
+    build_warehouse(op, at_once, RUN)
+    for table in ("fact_bookings", "fact_payments", "bridge_booking_guests"):
+        one, other = (read_warehouse(w, table).drop("booking_fact_id", "payment_fact_id") for w in (wh, at_once))
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
+    ids = [r[0] for r in read_warehouse(wh, "fact_bookings").select("booking_fact_id").collect()]
+    assert len(set(ids)) == len(ids) == 3
+    assert [r[0] for r in wh.read("facts_outside_calendar").collect()] == ["B4"]

@@ -2,6 +2,7 @@
 including odd rows: NULLs, ties, repeated keys, zero-length stays."""
 
 import random
+import tempfile
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -9,6 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from innsight.operators import positions
 from innsight.operators.components import connected_components
 from innsight.operators.dedupe import first_per_key, insert_if_absent, last_per_key
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
@@ -16,6 +18,7 @@ from innsight.operators.keys import assign_surrogate_keys, with_row_index
 from innsight.operators.ranking import rank_desc, running_max_before
 from innsight.operators.sketches import frequent_items
 from innsight.operators.validation import missing_references
+from innsight.sources.raw import order_column
 from innsight.sources.store import TableStore
 from innsight.specs import OPERATIONAL
 
@@ -229,3 +232,15 @@ def test_spark_can_split_a_parent_that_many_rows_name(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_rows_are_picked_by_place(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="innsight-places-")
+    spark.range(0, 150_000, 1, 2).write.parquet(f"{folder}/t")
+    rows = spark.read.parquet(f"{folder}/t").select("id", order_column())
+    wanted = rows.filter("id % 7 = 0 OR id IN (1, 32767, 32768, 32769, 74999, 75000, 149999)")
+    expected = sorted(r[0] for r in wanted.select("id").collect())
+    for most in (positions.SENT_BLOCKS, 1):
+        monkeypatch.setattr(positions, "SENT_BLOCKS", most)
+        assert sorted(r[0] for r in positions.at_places(rows, wanted.select("_order")).select("id").collect()) == expected
+    assert positions.at_places(rows, rows.limit(0).select("_order")).count() == 0
