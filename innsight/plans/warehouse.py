@@ -43,6 +43,7 @@ from innsight.operators.keys import assign_surrogate_keys, assign_unique_keys, m
 from innsight.operators.scd2 import scd2_merge
 from innsight.plans.levels import run_levels
 from innsight.plans.operational import read_operational
+from innsight.session import materialize
 from innsight.sources.store import TableStore
 from innsight.specs import DATE_RANGES, OPERATIONAL, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
 
@@ -452,8 +453,11 @@ def build_warehouse(
         if wh.has_tag(table, tag):
             return
         if table == "dim_guest":
-            snapshot = dim_guest_snapshot(opr("guests"), opr("countries"), _existing(wh, "dim_guest"), as_of)
-            wh.replace("dim_guest", snapshot.select(*WAREHOUSE_SCHEMAS["dim_guest"].names), tag=tag)
+            # Closed versions never change again, so only current ones are merged and rewritten.
+            schema, parts = WAREHOUSE_SCHEMAS["dim_guest"], wh.open_parts("dim_guest")
+            existing = wh.read("dim_guest", schema, parts) if parts else None
+            snapshot = materialize(dim_guest_snapshot(opr("guests"), opr("countries"), existing, as_of).select(*schema.names))
+            wh.settle("dim_guest", snapshot, F.col("is_current"), tag)
         elif table == OUTSIDE_CALENDAR:
             quarantine_outside(PAYMENTS_OUTSIDE, "payments", payments_outside_calendar)
             quarantine_outside(OUTSIDE_CALENDAR, "bookings", bookings_outside_calendar)

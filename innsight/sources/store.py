@@ -8,6 +8,9 @@ current rows are its newest ``base`` part plus every later ``delta`` part.
 * ``append`` adds a delta part: an insert that never rewrites stored rows.
 * ``replace`` adds a base part: a new snapshot that readers switch to only
   once it is complete, so no reader sees a half-written table.
+* ``settle`` replaces only the rows that may still change. Rows that never will
+  again go to a ``settled`` part, which later calls leave alone. It counts once the
+  ``open`` part written with it is complete, so no row is missing or there twice.
 
 A stopped load therefore leaves every table either as it was or with the new
 part complete, and a rerun simply recomputes what is still missing. Paths go
@@ -21,10 +24,10 @@ import json
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_PART = re.compile(r"^part-(\d{6,})-(base|delta)(?:-(.+))?$")
+_PART = re.compile(r"^part-(\d{6,})-(base|delta|open|settled)(?:-(.+))?$")
 
 
 class TableStore:
@@ -62,19 +65,25 @@ class TableStore:
         return sorted(found)
 
     def parts(self, table: str) -> list[str]:
-        """Committed parts making up the table now, oldest first."""
+        """Committed parts making up the table now, oldest first after settled ones."""
         committed = [p for p in self._all_parts(table) if p[4]]
-        start = 0
-        for i, (_, kind, _, _, _) in enumerate(committed):
-            if kind == "base":
-                start = i
-        return [p[3] for p in committed[start:]]
+        start = max((i for i, p in enumerate(committed) if p[1] == "base"), default=0)
+        settling = {p[2] for p in committed[start:] if p[1] == "open"}
+        # A call that was stopped and repeated wrote its settled rows twice: the last part counts.
+        settled = {p[2]: p[3] for p in committed[start:] if p[1] == "settled" and p[2] in settling}
+        rest = [p for p in committed[start:] if p[1] != "settled"]
+        newest = max((i for i, p in enumerate(rest) if p[1] == "open"), default=0)
+        return [*settled.values(), *(p[3] for p in rest[newest:])]
+
+    def open_parts(self, table: str) -> list[str]:
+        """The parts whose rows may still change."""
+        return [p for p in self.parts(table) if "-settled-" not in p.rsplit("/", 1)[1]]
 
     def exists(self, table: str) -> bool:
         return bool(self.parts(table))
 
     def has_tag(self, table: str, tag: str) -> bool:
-        return any(p[2] == tag and p[4] for p in self._all_parts(table))
+        return any(p[2] == tag and p[4] and p[1] != "settled" for p in self._all_parts(table))
 
     # ------------------------------------------------------------ reading
     def read(self, table: str, schema: T.StructType | None = None, parts: list[str] | None = None) -> DataFrame:
@@ -112,6 +121,16 @@ class TableStore:
         self._write(table, df, path)
         return path
 
+    def settle(self, table: str, rows: DataFrame, is_open: Column, tag: str) -> str | None:
+        """Commit ``rows`` in place of the rows that were open so far: those for which
+        ``is_open`` holds may change again, the others are settled for good."""
+        if self.has_tag(table, tag):
+            return None
+        self._write(table, rows.filter(~is_open), self._next_part(table, "settled", tag))
+        path = self._next_part(table, "open", tag)
+        self._write(table, rows.filter(is_open), path)
+        return path
+
     def _write(self, table: str, df: DataFrame, path: str) -> None:
         if self.before_write is not None:
             df = self.before_write(table, df)

@@ -195,3 +195,37 @@ def test_later_build_reads_only_parts_it_has_not_seen(spark):
     ids = [r[0] for r in read_warehouse(wh, "fact_bookings").select("booking_fact_id").collect()]
     assert len(set(ids)) == len(ids) == 3
     assert [r[0] for r in wh.read("facts_outside_calendar").collect()] == ["B4"]
+
+
+def test_settled_rows_are_written_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="innsight-settled-"))
+
+    def state(rows):
+        return spark.createDataFrame(rows, "id int, open boolean")
+
+    is_open = F.col("open")
+    store.settle("t", state([(1, True), (2, True)]), is_open, "a")
+    store.settle("t", state([(1, False), (2, True), (3, True)]), is_open, "b")
+    first = [p for p in store.parts("t") if "settled-b" in p]
+    store.settle("t", state([(2, False), (3, True)]), is_open, "c")
+    assert _rows(store.read("t")) == [(1, False), (2, False), (3, True)]
+    assert _rows(store.read("t", parts=store.open_parts("t"))) == [(3, True)]
+    assert len(first) == 1 and first[0] in store.parts("t")
+
+    # Stopped between its two writes, a call changes nothing, and a restart completes it.
+    def stop(table, df):
+        store.before_write = fail
+        return df
+
+    def fail(table, df):
+        raise RuntimeError("stopped")
+
+    store.before_write = stop
+    with pytest.raises(RuntimeError):
+        store.settle("t", state([(3, False), (4, True)]), is_open, "d")
+    assert _rows(store.read("t")) == [(1, False), (2, False), (3, True)]
+    store.before_write = None
+    store.settle("t", state([(3, False), (4, True)]), is_open, "d")
+    assert _rows(store.read("t")) == [(1, False), (2, False), (3, False), (4, True)]
+    store.replace("t", state([(9, True)]))
+    assert _rows(store.read("t")) == [(9, True)]
