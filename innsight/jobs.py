@@ -6,6 +6,7 @@ application, and then run the job on the stored tables.
 
 from __future__ import annotations
 
+import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -302,11 +303,13 @@ def deidentified_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the bookings without guest identities, written to a folder of its own."""
     tables = _op(spark, data_dir, "bookings", "guests", "rooms")
 
+    secret = sharing.sharing_secret(spark)
+
     def run(ws):
-        ws.op.replace("deidentified_bookings", sharing.deidentified_bookings(*tables, sharing.sharing_secret(spark)))
+        ws.op.replace("deidentified_bookings", sharing.deidentified_bookings(*tables, secret))
         return ws.op.read("deidentified_bookings")
 
-    return _once(spark, data_dir, "deidentified_bookings", run)
+    return _once(spark, data_dir, "deidentified_bookings", run, variant=hashlib.sha256(secret.encode()).hexdigest())
 
 
 def correct_booking_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,12 +356,13 @@ def insert_if_absent_guests_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ------------------------------------------------------ drills and nightly run
-_RESULTS: dict[tuple[str, str, str], DataFrame] = {}
+_RESULTS: dict[tuple[str, ...], DataFrame] = {}
 
 
-def _once(spark: SparkSession, data_dir: str, name: str, run) -> DataFrame:
-    """Run a drill once per application and extract folder; later calls reuse its result."""
-    key = (shared_root(spark), extracts_version(spark, data_dir), name)
+def _once(spark: SparkSession, data_dir: str, name: str, run, variant: str = "") -> DataFrame:
+    """Run a drill once per application, extract folder and ``variant``; later calls
+    reuse its result."""
+    key = (shared_root(spark), extracts_version(spark, data_dir), name, variant)
     if key not in _RESULTS:
         _RESULTS[key] = run(new_workspace(spark, name.replace("_", "-")))
     return _RESULTS[key]
@@ -503,7 +507,7 @@ def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame
 
     def run(_):
         bookings, rooms = opl.read_operational(ws.op, "bookings"), opl.read_operational(ws.op, "rooms")
-        scored, _, _ = modeling.cancellation_risk(bookings, rooms, model_path=f"{ws.root}/models/cancellation")
+        scored, _ = modeling.cancellation_risk(bookings, rooms, model_path=f"{ws.root}/models/cancellation")
         return scored
 
     return _once(spark, data_dir, "cancellation_risk_model", run)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innsight.session import materialize
 from innsight.sources.raw import ORDER
 from innsight.specs import TIME_OF_DAY_PATTERN, TableSpec
 
@@ -149,7 +150,8 @@ def judge_candidates(
     if spec.alternate_key:
         ak = list(spec.alternate_key)
         present = _ak_present(spec)
-        first_holder = judged.filter(present).groupBy(*ak).agg(F.min(ORDER).alias("_ak_first"))
+        # Stored first, so that Spark can split a value that very many rows hold.
+        first_holder = materialize(judged.filter(present).groupBy(*ak).agg(F.min(ORDER).alias("_ak_first")))
         judged = judged.join(first_holder, ak, "left")
         clash = F.col("_ak_first").isNotNull() & (F.col(ORDER) != F.col("_ak_first"))
         if stored is not None:

@@ -42,13 +42,16 @@ def rerun_load(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
 
 
 def _interrupted(run, store: TableStore, stop_in: str) -> None:
-    """Run ``run()`` with the write of ``stop_in`` failing part way; swallow only that failure."""
+    """Run ``run()`` with the write of ``stop_in`` failing part way; swallow only that
+    failure. A run that completes was never stopped and proves nothing, so it fails."""
     store.before_write = _stop_writing(stop_in)
     try:
         run()
     except Exception as err:  # the injected task failure surfaces as a Spark error
         if "drill: write of" not in str(err):
             raise
+    else:
+        raise RuntimeError(f"the write of {stop_in} was never stopped")
     finally:
         store.before_write = None
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from extracts import base_tables, booking, payment, write_extracts
 from innsight import jobs
-from innsight.plans import corrections, sharing
+from innsight.plans import corrections, recovery, sharing
 from innsight.plans.operational import load_operational, load_operational_from_csv, read_operational
+from innsight.plans.sql_access import query_tables
 from innsight.plans.room_moves import resolve_double_bookings
 from innsight.plans.warehouse import DEFAULT_CALENDAR, Calendar, Progress, build_warehouse, read_warehouse
 from innsight.plans.workspace import new_workspace
@@ -229,3 +230,29 @@ def test_settled_rows_are_written_once(spark):
     assert _rows(store.read("t")) == [(1, False), (2, False), (3, False), (4, True)]
     store.replace("t", state([(9, True)]))
     assert _rows(store.read("t")) == [(9, True)]
+
+
+def test_another_secret_gives_other_references_in_one_session(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    found = []
+    for secret in ("made-up secret one", "made-up secret two"):
+        spark.conf.set(sharing.SECRET_SETTING, secret)
+        found.append({r[0] for r in jobs.deidentified_bookings_job(spark, folder).select("guest_ref").collect()})
+    spark.conf.unset(sharing.SECRET_SETTING)
+    assert found[0] and not found[0] & found[1]
+
+
+def test_a_drill_that_stops_nothing_fails(spark):
+    with pytest.raises(RuntimeError, match="never stopped"):
+        recovery._interrupted(lambda: None, TableStore(spark, tempfile.mkdtemp(prefix="innsight-drill-")), "bookings")
+
+
+def test_views_of_others_are_never_replaced(spark):
+    empty = TableStore(spark, tempfile.mkdtemp(prefix="innsight-views-"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS front_desk")
+    spark.sql("CREATE OR REPLACE VIEW front_desk.guests AS SELECT 1 AS theirs")
+    with pytest.raises(ValueError, match="front_desk.guests"):
+        query_tables(empty, empty, "SELECT 1", schemas=("front_desk", "front_desk_history"))
+    assert spark.table("front_desk.guests").columns == ["theirs"]
+    for _ in range(2):
+        assert query_tables(empty, empty, "SELECT count(*) FROM mine.guests", schemas=("mine", "mine_history")).first()[0] == 0

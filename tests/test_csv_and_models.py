@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from innsight import jobs
@@ -124,12 +125,11 @@ def test_approximate_queries_within_their_bounds(spark, sf):
 
 def test_cancellation_model_ranks_held_out_bookings(spark, sf):
     ws = loaded(spark, sf)
-    scored, _, auc = modeling.cancellation_risk(
-        read_operational(ws.op, "bookings"),
-        read_operational(ws.op, "rooms"),
-        model_path=f"{new_workspace(spark, 'model').root}/model",
-    )
-    assert auc >= 0.62
+    bookings, rooms = read_operational(ws.op, "bookings"), read_operational(ws.op, "rooms")
+    scored, _ = modeling.cancellation_risk(bookings, rooms, model_path=f"{new_workspace(spark, 'model').root}/model")
+    truth = scored.join(modeling.labelled_bookings(bookings, rooms).select("booking_code", "label"), "booking_code")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="cancel_probability")
+    assert evaluator.evaluate(truth.withColumn("label", F.col("label").cast("double"))) >= 0.62
     stats = scored.agg(F.min("cancel_probability"), F.max("cancel_probability"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] > 0
 

@@ -17,7 +17,7 @@ from innsight.operators.intervals import coverage_by_night, overlapping_pairs
 from innsight.operators.keys import assign_surrogate_keys, with_row_index
 from innsight.operators.ranking import rank_desc, running_max_before
 from innsight.operators.sketches import frequent_items
-from innsight.operators.validation import missing_references
+from innsight.operators.validation import judge_candidates, missing_references
 from innsight.sources.raw import order_column
 from innsight.sources.store import TableStore
 from innsight.specs import OPERATIONAL
@@ -208,8 +208,9 @@ def test_parts_are_read_past_a_million(spark, tmp_path):
     assert sorted(r[0] for r in store.read("t").collect()) == [0, 999_999, 1_000_000]
 
 
-def test_spark_can_split_a_parent_that_many_rows_name(spark):
-    """A third of the rows name one parent: the reference check's join is split."""
+@pytest.fixture
+def splitting(spark):
+    """Settings under which Spark splits joins of small tables too."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -220,18 +221,31 @@ def test_spark_can_split_a_parent_that_many_rows_name(spark):
     before = {k: spark.conf.get(k, None) for k in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        rows = spark.range(300_000).repartition(8)
-        hot = F.when(F.col("id") % 3 == 0, "G0").otherwise(F.concat(F.lit("G"), (F.col("id") % 5000).cast("string")))
-        bookings = rows.select(F.col("id").cast("string").alias("booking_code"), hot.alias("guest_code"))
-        guests = spark.range(4000).select(F.concat(F.lit("G"), F.col("id").cast("string")).alias("guest_code"))
-        spec = replace(OPERATIONAL["bookings"], references=[r for r in OPERATIONAL["bookings"].references if r.parent == "guests"])
-        missing = missing_references(bookings, spec, {"guests": guests})
-        assert len(missing.collect()) == sum(i % 3 != 0 and i % 5000 >= 4000 for i in range(300_000))
-        assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_spark_can_split_an_email_that_many_guests_share(spark, splitting):
+    rows = spark.range(300_000).repartition(8)
+    email = F.when(F.col("id") % 3 == 0, "desk@example.test").otherwise(F.concat(F.col("id").cast("string"), F.lit("@example.test")))
+    order = F.struct(F.lit("f").alias("file_name"), F.col("id").alias("row_index")).alias("_order")
+    guests = rows.select(F.col("id").cast("string").alias("guest_code"), email.alias("email"), order)
+    judged = judge_candidates(guests, replace(OPERATIONAL["guests"], references=()), None, {})
+    assert len([r for r in judged.collect() if r["_rules"]]) == 99_999
+    assert "skew=true" in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spark_can_split_a_parent_that_many_rows_name(spark, splitting):
+    """A third of the rows name one parent: the reference check's join is split."""
+    rows = spark.range(300_000).repartition(8)
+    hot = F.when(F.col("id") % 3 == 0, "G0").otherwise(F.concat(F.lit("G"), (F.col("id") % 5000).cast("string")))
+    bookings = rows.select(F.col("id").cast("string").alias("booking_code"), hot.alias("guest_code"))
+    guests = spark.range(4000).select(F.concat(F.lit("G"), F.col("id").cast("string")).alias("guest_code"))
+    spec = replace(OPERATIONAL["bookings"], references=[r for r in OPERATIONAL["bookings"].references if r.parent == "guests"])
+    missing = missing_references(bookings, spec, {"guests": guests})
+    assert len(missing.collect()) == sum(i % 3 != 0 and i % 5000 >= 4000 for i in range(300_000))
+    assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
 
 
 def test_rows_are_picked_by_place(spark, monkeypatch):
