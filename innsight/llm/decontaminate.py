@@ -3,8 +3,9 @@
 A document is read in windows as long as an item, and both are compared by
 their word shingles in three steps:
 
-1. Only a window that shares a shingle with an item can resemble it, so
-   windows are laid around the shingles found in the benchmark's index.
+1. A window that resembles an item lacks few of its shingles, so it has one at
+   least of the item's rarest. Windows are laid around those only, and phrases that
+   many items share cost nothing.
 2. A window's SimHash over its shingles is looked up in a multi-index: the 64
    bits are cut into four blocks, and two fingerprints within the radius differ
    in at most a quarter of it in one block at least. Each block's index lists
@@ -37,6 +38,8 @@ RADIUS = 19
 of 0.8 about ten of the 64 bits differ, with a deviation of three."""
 ITEMS_PER_PASS = 5_000
 _BLOCKS = 4
+_WINDOWS = 1 << 19
+"""Windows that are compared at once."""
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -60,15 +63,21 @@ def _fingerprints(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items of one shingle size."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], size: int):
-        self.size = size
+    def __init__(self, items: list[tuple[int, np.ndarray]], size: int, least: float):
+        self.size, self.least = size, least
         self.ids = [i for i, _ in items]
         self.lengths = np.array([len(w) for _, w in items])
         self.grams = [shingles(w, size) for _, w in items]
         self.counts = [Counter(g.tolist()) for g in self.grams]
         every = np.concatenate(self.grams)
         owner = np.repeat(np.arange(len(items)), [len(g) for g in self.grams])
-        order = np.argsort(every, kind="stable")
+        _, index, holders = np.unique(every, return_inverse=True, return_counts=True)
+        order = np.lexsort((every, holders[index], owner))
+        sizes = np.array([len(g) for g in self.grams])
+        place = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # A match shares this part of an item's shingles at least, and so one of the others or more.
+        rare = order[place <= np.repeat(sizes - np.ceil(least * sizes - 1e-9), sizes)]
+        order = rare[np.argsort(every[rare], kind="stable")]
         self.gram, self.owner = every[order], owner[order]
         self.prints = np.concatenate([_fingerprints(_bits(g).sum(0, np.int64)[None], np.array([len(g)])) for g in self.grams])
         self.near = [self._index(block) for block in range(_BLOCKS)]
@@ -81,9 +90,9 @@ class Items:
         order = np.argsort(near, kind="stable")
         return np.repeat(np.arange(len(self.ids), dtype=np.int32), len(flips))[order], np.searchsorted(near[order], np.arange(65537))
 
-    def matches(self, words: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, float]]:
+    def matches(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """``(row, item, first word, words, similarity)`` of every window that
-        reaches ``least``."""
+        reaches the least similarity."""
         grams = shingles(words, self.size)
         if not len(grams):
             return
@@ -95,9 +104,17 @@ class Items:
             return
         first, last = first[at], np.searchsorted(self.gram, grams[at], "right")
         item = self.owner[np.arange((last - first).sum()) + np.repeat(first - np.cumsum(last - first) + (last - first), last - first)]
-        yield from self._longer(grams, rows, np.repeat(row[at], last - first), item, least)
+        yield from self._longer(grams, rows, np.repeat(row[at], last - first), item)
         seen = np.unique(np.stack((np.repeat(at, last - first), self.lengths[item])), axis=1)
-        # Every window of an item's length that holds the shared shingle.
+        ends = np.cumsum(seen[1] - self.size + 1)
+        for part in np.split(seen, np.searchsorted(ends, np.arange(_WINDOWS, ends[-1], _WINDOWS)), axis=1):
+            yield from self._windows(grams, rows, row, part)
+
+    def _windows(
+        self, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, seen: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, float]]:
+        """Matches among all windows that hold a shingle of ``seen[0]`` and have as many
+        words as ``seen[1]`` says."""
         span = seen[1] - self.size + 1
         start = np.repeat(seen[0] - span + 1, span) + np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
         length = np.repeat(seen[1], span)
@@ -118,28 +135,25 @@ class Items:
             counts = Counter(grams[start[window] : stop[window]].tolist())
             shared = sum(min(n, counts[g]) for g, n in self.counts[found].items())
             similarity = shared / (2 * int(stop[window] - start[window]) - shared)
-            if similarity >= least:
+            if similarity >= self.least:
                 yield int(row[start[window]]), found, int(start[window]), int(length[window]), similarity
 
     def _longer(
-        self, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, least: float
+        self, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray
     ) -> Iterator[tuple[int, int, int, int, float]]:
         """Matches of whole texts with items longer than they are. ``row`` and
         ``item`` name both sides of every shared shingle."""
         words = np.diff(rows)
         short = words[row] < self.lengths[item]
-        pairs, shared = np.unique(row[short] * len(self.ids) + item[short], return_counts=True)
-        row, item = np.divmod(pairs, len(self.ids))
+        row, item = np.divmod(np.unique(row[short] * len(self.ids) + item[short]), len(self.ids))
         own, wanted = words[row] - self.size + 1, self.lengths[item] - self.size + 1
-        # A repeated shingle is counted more than once here, so this bound loses no match.
-        most = np.minimum(shared, own)
-        close = most / (own + wanted - most) >= least
+        close = own / wanted >= self.least
         for r, found in zip(row[close].tolist(), item[close].tolist(), strict=True):
             start, stop = int(rows[r]), int(rows[r + 1])
             counts = Counter(grams[start : stop - self.size + 1].tolist())
             common = (counts & self.counts[found]).total()
             similarity = common / (counts.total() + self.counts[found].total() - common)
-            if similarity >= least:
+            if similarity >= self.least:
                 yield r, found, start, stop - start, similarity
 
     def _within_radius(self, prints: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -189,12 +203,12 @@ def contaminated(
             for (item, _), a, b in zip(shared.value, bounds, bounds[1:], strict=False):
                 if b > a:
                     by_size.setdefault(min(shingle_words, int(b - a)), []).append((item, hashes[a:b]))
-            groups = [Items(members, size) for size, members in by_size.items()]
+            groups = [Items(members, size, min_similarity) for size, members in by_size.items()]
             for batch in slices(batches, "text"):
                 words, rows = _words(column(batch, "text"))
                 best: dict[tuple[int, int, int], tuple] = {}
                 for g, group in enumerate(groups):
-                    for row, item, first, length, similarity in group.matches(words, rows, min_similarity):
+                    for row, item, first, length, similarity in group.matches(words, rows):
                         value = (similarity, -(first - int(rows[row])), length)
                         best[row, g, item] = max(value, best.get((row, g, item), value))
                 ids = batch.column(0).to_pylist()

@@ -1,9 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import partial
 
-from innsight.llm.decontaminate import contaminated
+import pyarrow as pa
+
+from innsight.llm.decontaminate import Items, _words, contaminated
 
 
 def count_grams(k, words):
@@ -58,3 +61,23 @@ def test_matches_equal_brute_force(spark):
         assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
     assert contaminated(frame, bench.limit(0)).count() == 0
     assert contaminated(frame.limit(0), bench).count() == 0
+
+
+def test_a_phrase_that_many_items_share_takes_little_memory():
+    """Made-up quiz questions of many lengths that begin alike, and a long text full of them."""
+    rng = random.Random(1)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+
+    items = ["which of the following is " + words(10 + i) for i in range(200)]
+    text = " ".join("which of the following is " + words(12) for _ in range(12_000)) + " " + items[7]
+    hashes, bounds = _words(pa.array(items))
+    index = Items([(i, hashes[a:b]) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))], 5, 0.8)
+    found = _words(pa.array([text]))
+    tracemalloc.start()
+    matches = list(index.matches(*found))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {item for _, item, *_ in matches} == {7} and max(m[-1] for m in matches) == 1.0
+    assert peak < 300e6
