@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, node: str, ident: str) -> DataFrame:
     while True:
         above = parents.select(F.col("_node").alias("_parent"), F.col("_parent").alias("_grand"))
         climbed = materialize(parents.join(above, "_parent").select("_node", "_parent", "_grand"))
-        by_ident = edges.join(climbed, "_node").groupBy("_ident").agg(F.min("_grand").alias("_least"))
+        # Stored, so that Spark can split the join of an identifier that very many nodes share.
+        by_ident = materialize(edges.join(climbed, "_node").groupBy("_ident").agg(F.min("_grand").alias("_least")))
         offers = edges.join(by_ident, "_ident").groupBy("_node").agg(F.min("_least").alias("_least"))
         offered = climbed.join(offers, "_node").select(
             F.explode(
