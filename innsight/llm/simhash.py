@@ -228,7 +228,8 @@ def near_duplicate_groups(
     classes = least.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "least").alias("component_id")
     )
-    return printed.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    # Stored, so that Spark can split the join of a text that is there very often.
+    return printed.join(materialize(classes), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

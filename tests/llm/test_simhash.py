@@ -4,6 +4,8 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
+from pyspark.sql import functions as F
+
 from innsight.llm.simhash import near_duplicate_groups, near_links, simhash, spanning_links
 
 
@@ -81,3 +83,25 @@ def test_groups_of_odd_rows(spark):
     got = sorted(near_duplicate_groups(docs).select("doc_id", "component_id").collect(), key=str)
     assert got == sorted([(5, 3), (3, 3), (3, 3), (9, 8), (8, 8), (None, 3), (7, 7), (2, 2), (4, 2)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_spark_can_split_a_text_that_is_stored_very_often(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        text = F.when(F.col("id") % 3 == 0, "one text that is stored very often").otherwise(F.sha2(F.col("id").cast("string"), 256))
+        docs = spark.range(60_000).repartition(8).select(F.col("id").alias("doc_id"), text.alias("text"))
+        groups = near_duplicate_groups(docs)
+        assert sum(r["component_id"] == 0 for r in groups.collect()) == 20_000
+        assert "skew=true" in groups._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
