@@ -7,6 +7,8 @@ application, and then run the job on the stored tables.
 from __future__ import annotations
 
 import hashlib
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -538,6 +540,17 @@ def refund_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.refund_lag(*_op(spark, data_dir, "payments", "bookings", "rooms"), links)
 
 
+def advance_payments_held_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money held at the month ends of 2023 to 2026 for stays not yet begun."""
+    tables = _op(spark, data_dir, "payments", "bookings", "rooms")
+    return an.advance_payments_held(*tables, date(2023, 1, 31), date(2026, 12, 31))
+
+
+def agency_versus_direct_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    channels = read_source(spark, data_dir, "booking_channels").select("*", order_column())
+    return an.agency_versus_direct(*_op(spark, data_dir, "bookings", "rooms"), channels)
+
+
 def sql_over_stored_tables_job(spark: SparkSession, data_dir: str, text: str = GUESTS_BY_COUNTRY_AND_TIER) -> DataFrame:
     """Any SQL text over the loaded and the warehouse tables; by default guests per country and tier."""
     ws = built(spark, data_dir)

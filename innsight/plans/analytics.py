@@ -382,3 +382,80 @@ def refund_lag(payments: DataFrame, bookings: DataFrame, rooms: DataFrame, links
             F.max(lag).alias("max_lag_days"),
         )
     )
+
+
+def advance_payments_held(payments: DataFrame, bookings: DataFrame, rooms: DataFrame, first: date, last: date) -> DataFrame:
+    """Money held per hotel at each month end from ``first`` to ``last`` for stays that
+    begin later, and the bookings it belongs to.
+
+    A payment counts from the month end on or after its date until the one on or after
+    the day of check-in. Sums change only at those two, so each payment becomes two
+    changes instead of a row for every month end between them."""
+    start, end = F.greatest(F.last_day("payment_date"), F.lit(first)), F.last_day("check_in_date")
+    signed = F.when(F.col("is_refund"), -F.col("amount")).otherwise(F.col("amount"))
+    counting = (
+        payments.join(bookings.select("booking_code", "room_id", "check_in_date"), "booking_code")
+        .filter((start < end) & (start <= F.lit(last)))
+        .groupBy("booking_code", "room_id", end.alias("_end"), start.alias("_start"))
+        .agg(F.sum(signed).alias("_amount"))
+    )
+    # One row per booking and month reaches the window; the first brings the booking in.
+    earliest = F.min("_start").over(Window.partitionBy("booking_code"))
+    new = F.when(F.col("_start") == earliest, 1).otherwise(0)
+    changes = F.array(
+        F.struct(F.col("_start").alias("month_end"), F.col("_amount").alias("held"), new.alias("bookings")),
+        F.struct(F.col("_end").alias("month_end"), (-F.col("_amount")).alias("held"), (-new).alias("bookings")),
+    )
+    by_month = (
+        counting.select("room_id", changes.alias("_changes"))
+        .join(rooms.select("room_id", "hotel_code"), "room_id")
+        .select("hotel_code", F.inline("_changes"))
+        .groupBy("hotel_code", "month_end")
+        .agg(F.sum("held").alias("held"), F.sum("bookings").alias("bookings"))
+    )
+    months = Window.partitionBy("hotel_code").orderBy("month_end")
+    after = F.coalesce(F.lead("month_end").over(months), F.last_day(F.add_months(F.lit(last), 1)))
+    until = F.least(F.trunc(F.add_months(after, -1), "month"), F.trunc(F.lit(last), "month"))
+    return (
+        by_month.select(
+            "hotel_code",
+            F.trunc("month_end", "month").alias("_from"),
+            until.alias("_until"),
+            F.sum("held").over(months).cast("decimal(22,2)").alias("held"),
+            F.sum("bookings").over(months).alias("bookings"),
+        )
+        .filter((F.col("bookings") > 0) & (F.col("_from") <= F.col("_until")))
+        .withColumn("_month", F.explode(F.sequence("_from", "_until", F.expr("INTERVAL 1 MONTH"))))
+        .select("hotel_code", F.last_day("_month").alias("month_end"), "held", "bookings")
+    )
+
+
+def agency_versus_direct(bookings: DataFrame, rooms: DataFrame, channels: DataFrame) -> DataFrame:
+    """Cancellations, revenue and discount against list price, per travel agency and for
+    direct business. ``channels`` are raw rows with ``_order``; a booking's first counts."""
+    known = channels.groupBy("booking_code").agg(F.min_by(F.struct("channel", "agency_code"), ORDER).alias("_sold"))
+    channel = F.lower(F.trim("_sold.channel"))
+    sold_through = F.when(channel.isNull(), "unknown").when(channel == "agency", "agency").otherwise("direct")
+    completed = F.col("status_code") == COMPLETED
+    list_price = F.col("price_per_night") * F.datediff("check_out_date", "check_in_date")
+    # Summed per guest first, so that neither direct business nor a large agency is one task's work.
+    per_guest = (
+        bookings.join(known, "booking_code", "left")
+        .join(rooms.select("room_id", "price_per_night"), "room_id")
+        .groupBy(sold_through.alias("sold_through"), F.when(channel == "agency", F.col("_sold.agency_code")).alias("agency_code"), "guest_code")
+        .agg(
+            F.count("*").alias("_bookings"),
+            F.count_if(F.col("status_code") == "CANCELLED").alias("_cancelled"),
+            F.sum(F.when(completed, F.col("total_price"))).alias("_revenue"),
+            F.sum(F.when(completed, list_price)).alias("_list"),
+        )
+    )
+    revenue, listed = F.sum("_revenue").cast("decimal(22,2)"), F.sum("_list").cast("decimal(22,2)")
+    return per_guest.groupBy("sold_through", "agency_code").agg(
+        F.count("guest_code").alias("guest_accounts"),
+        F.sum("_bookings").alias("bookings"),
+        F.sum("_cancelled").alias("cancelled"),
+        percent(as_decimal(F.sum("_cancelled")), as_decimal(F.sum("_bookings")), 1).cast("decimal(4,1)").alias("cancellation_rate_pct"),
+        revenue.alias("revenue"),
+        percent(listed - revenue, listed, 1).cast("decimal(20,1)").alias("discount_pct"),
+    )

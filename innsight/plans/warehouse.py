@@ -343,13 +343,15 @@ class Progress:
 
     def __init__(self, op: TableStore, wh: TableStore, table: str, source: str, calendar: Calendar):
         self._wh, self._table = wh, table
-        now = op.parts(source)
-        names = [p.rsplit("/", 1)[1] for p in now]
-        self.state = {"seen": names, "calendar": str(calendar)}
+        now = op.origins(source)
+        names = {name for origins in now.values() for name in origins}
+        self.state = {"seen": sorted(names), "calendar": str(calendar)}
         self.last = wh.note(table) or {}
         seen = set(self.last.get("seen", ()))
-        self.continues = bool(seen) and self.last["calendar"] == str(calendar) and seen <= set(names)
-        new = [p for p, name in zip(now, names, strict=True) if not self.continues or name not in seen]
+        self.continues = bool(seen) and self.last["calendar"] == str(calendar) and seen <= names
+        # A part merged from rows seen and rows not seen can't be told apart: take all rows.
+        self.continues &= all(seen.issuperset(origins) or seen.isdisjoint(origins) for origins in now.values())
+        new = [p for p, origins in now.items() if not self.continues or seen.isdisjoint(origins)]
         old = [p for p in now if p not in new]
         schema = OPERATIONAL[source].schema
         self.rows, self.before = op.read(source, schema, new), op.read(source, schema, old)
