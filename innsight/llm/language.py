@@ -7,7 +7,7 @@ language that needs the fewest phrases per letter wins.
 
 All texts of a slice are walked at once: they are laid out in rows of
 ``SPAN`` symbols, and each step moves every row one symbol on through the
-automaton's transition table. A phrase therefore also ends where a row does,
+automaton. A phrase therefore also ends where a row does,
 which adds the same few phrases to every language.
 """
 
@@ -71,8 +71,49 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
 
 
+class Moves:
+    """An automaton's transitions, packed so that memory follows their number and not
+    the alphabet's size.
+
+    Each state has a ``base``, and its move on a symbol stands in slot ``base + symbol``.
+    The rows of different states lie over each other where they leave room; ``owner``
+    tells whose a slot is. In a slot that isn't the state's own, it has no such move."""
+
+    def __init__(self, moves: list[dict[int, int]], width: int):
+        taken = bytearray(2 * width)
+        base = np.zeros(len(moves), np.int32)
+        slot = 0
+        # States with many moves first; single moves then fill the gaps they left.
+        for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+            symbols = sorted(moves[state])
+            if not symbols:
+                break
+            if len(symbols) == 1:
+                slot = taken.find(0)
+            slot = taken.find(0, max(slot, symbols[0]))
+            while any(taken[slot - symbols[0] + c] for c in symbols):
+                slot = taken.find(0, slot + 1)
+            base[state] = slot - symbols[0]
+            for c in symbols:
+                taken[base[state] + c] = 1
+            if slot + 2 * width > len(taken):  # the last ``width`` slots are always free
+                taken.extend(bytes(len(taken)))
+        self.base = base
+        self.owner = np.full(int(base.max(initial=0)) + width, -1, np.int32)
+        self.target = np.zeros(len(self.owner), np.int32)
+        for state, out in enumerate(moves):
+            for c, to in out.items():
+                self.owner[base[state] + c] = state
+                self.target[base[state] + c] = to
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and whether each state has such a move at all."""
+        slot = self.base[states] + symbols
+        return self.target[slot], self.owner[slot] == states
+
+
 class Languages:
-    """Transition tables of every language over one shared alphabet."""
+    """The automaton of every language over one shared alphabet."""
 
     def __init__(self, samples: dict[str, str]):
         self.names = sorted(samples)
@@ -82,7 +123,7 @@ class Languages:
         self.symbol = np.full(0x110000, _SPACE, np.uint16)
         self.symbol[_letters()] = _OTHER
         self.symbol[alphabet] = np.arange(2, self.width)
-        self.tables = [self._table(samples[n]) for n in self.names]
+        self.automata = [self._moves(samples[n]) for n in self.names]
 
     def symbols(self, text: str) -> np.ndarray:
         """Letters as symbols, every run of other characters as one space."""
@@ -91,30 +132,31 @@ class Languages:
         keep[1:] |= found[:-1] != _SPACE
         return found[keep]
 
-    def _table(self, sample: str) -> np.ndarray:
-        """``state * width + symbol`` to the next row's start; negative where a phrase ended."""
+    def _moves(self, sample: str) -> tuple[Moves, np.ndarray]:
+        """The automaton, and the state after a phrase's first symbol."""
         moves = suffix_automaton(self.symbols(sample).tolist())
         alone = len(moves)  # the state after a symbol that the sample lacks: a phrase of its own
-        table = np.full((alone + 1, self.width), -1, np.int64)
-        for state, out in enumerate(moves):
-            table[state, list(out)] = list(out.values())
-        table[0, table[0] < 0] = alone
-        # The symbol that ends a phrase begins the next.
-        return np.where(table >= 0, table * self.width, ~(table[0] * self.width)).astype(np.int32).ravel()
+        moves.append({})
+        first = np.full(self.width, alone, np.int32)
+        first[list(moves[0])] = list(moves[0].values())
+        return Moves(moves, self.width), first
 
     def phrases(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases per row and language. Rows are ``(SPAN, n)``, longest first."""
-        out = np.zeros((len(self.tables), rows.shape[1]), np.int64)
+        out = np.zeros((len(self.automata), rows.shape[1]), np.int64)
         active = np.searchsorted(-lengths, -np.arange(rows.shape[0]), "left")
-        for table, count in zip(self.tables, out, strict=True):
-            state = np.zeros(rows.shape[1], np.int32)
-            for step, n in enumerate(active):
+        for (moves, first), count in zip(self.automata, out, strict=True):
+            if not len(lengths):
+                break
+            state = first[rows[0]]
+            for step, n in enumerate(active[1:], 1):
                 if not n:
                     break
-                at = table[state[:n] + rows[step, :n]]
-                ended = at >> 31
-                count[:n] -= ended
-                state[:n] = at ^ ended
+                state = state[:n]
+                following, goes_on = moves.step(state, rows[step, :n])
+                # The symbol that ends a phrase begins the next.
+                state = np.where(goes_on, following, first[rows[step, :n]])
+                count[:n] += ~goes_on
             count += lengths > 0
         return out
 
@@ -175,10 +217,11 @@ def identify_language(docs: DataFrame, id_col: str, text_col: str, samples: dict
     Texts in a script that no sample has still get the language that needs the
     fewest phrases, with a score near 0. Repeated rows and null ids stay."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(samples)
+    # Some hundred KB for each language, whatever its alphabet: built once and sent to all tasks.
+    shared = spark.sparkContext.broadcast(Languages(samples))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = Languages(shared.value)
+        languages = shared.value
         for part in slices(batches, "text"):
             texts = column(part, "text").to_pylist()
             names, scores = languages.predict(texts) if languages.names else ([UNKNOWN] * len(texts), [0.0] * len(texts))

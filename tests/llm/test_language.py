@@ -1,9 +1,10 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from innsight.llm.language import SPAN, Languages, identify_language, language_samples, suffix_automaton
+from innsight.llm.language import SPAN, Languages, Moves, identify_language, language_samples, suffix_automaton
 from innsight.llm.queries import document_languages
 
 
@@ -33,6 +34,20 @@ def test_automaton_accepts_exactly_the_substrings():
     assert found == parts
 
 
+def test_packed_moves_are_the_automaton_whatever_the_alphabet():
+    rng = random.Random(2)
+    sizes = []
+    for width in (5, 3000):
+        word = [rng.randrange(width) for _ in range(2000)]
+        moves = [*suffix_automaton(word), {}]
+        packed = Moves(moves, width)
+        for c in [*range(min(width, 50)), *word[:50]]:
+            to, known = packed.step(np.arange(len(moves)), np.full(len(moves), c))
+            assert [int(t) if k else None for t, k in zip(to, known, strict=True)] == [m.get(c) for m in moves]
+        sizes.append(len(packed.owner))
+    assert max(sizes) < 4 * 2000 + 2 * 3000
+
+
 def as_text(symbols):
     return "".join(map(chr, symbols))
 
