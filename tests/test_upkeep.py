@@ -29,8 +29,9 @@ def _store(spark):
 def test_only_parts_of_small_files_are_chosen():
     large = {"large": [4 * SMALL] * 50 + [1]}
     assert parts_to_merge(large | {f"p{i}": [10] for i in range(FEW - 1)}) == []
-    chosen = parts_to_merge(large | {f"p{i}": [10] for i in range(20)})
-    assert "large" not in chosen and len(chosen) >= 20 - FEW + 2
+    small = {f"p{i}": [10] for i in range(20)}
+    assert sorted(parts_to_merge(large | small)) == sorted(small)
+    assert "ragged" in parts_to_merge(small | {"ragged": [9 * SMALL] * 20 + [1] * FEW})
 
 
 def test_a_merge_counts_once_complete_and_keeps_later_rows(spark):
