@@ -4,7 +4,7 @@ the batch sizes, and a restart on the same checkpoint changes nothing."""
 import os
 import shutil
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +30,9 @@ def split_extracts(data_root):
             os.makedirs(os.path.join(folder, name))
             cuts = [0, rows.num_rows // 5, rows.num_rows // 2, rows.num_rows]
             for i in range(3):
-                pq.write_table(rows.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(folder, name, f"f{i}.parquet"))
+                file = os.path.join(folder, name, f"f{i}.parquet")
+                pq.write_table(rows.slice(cuts[i], cuts[i + 1] - cuts[i]), file)
+                os.utime(file, (1_700_000_000 + i,) * 2)
         elif name.endswith(".parquet"):
             shutil.copy(os.path.join(source, name), os.path.join(folder, name))
     return folder
@@ -100,12 +102,56 @@ def test_a_rejected_first_row_decides_across_batches(spark, tmp_path):
         os.makedirs(f"{whole}/{table}.parquet")
         for i in range(3):
             pq.write_table(rows.slice(i, 1), f"{whole}/{table}.parquet/f{i}.parquet")
+            os.utime(f"{whole}/{table}.parquet/f{i}.parquet", (1_700_000_000 + i,) * 2)
     assert [r[0] for r in _rows(jobs.stream_load_bookings_job(spark, whole))] == ["B2"]
     assert [r[0] for r in _rows(jobs.stream_load_payments_job(spark, whole))] == ["P2"]
     assert _rows(jobs.stream_load_bookings_job(spark, whole)) == _rows(jobs._op(spark, whole, "bookings")[0])
 
 
 def test_files_must_arrive_in_name_order():
-    st.check_arrival_order([("b", 7), ("a", 5), ("c", 7), ("_SUCCESS", 1)])
-    with pytest.raises(ValueError, match="f1 was written before f0"):
-        st.check_arrival_order([("f0", 9), ("f1", 3)])
+    """Only then are they taken in several batches."""
+    assert st.written_in_name_order([("b", 7), ("a", 5), ("c", 8)])
+    assert not st.written_in_name_order([("b", 7), ("a", 5), ("c", 7)])
+    assert not st.written_in_name_order([("f0", 9), ("f1", 3)])
+
+
+@pytest.fixture(scope="module")
+def disordered_extracts(spark, tmp_path_factory):
+    """Files written in another order than that of their names. Codes are sent again
+    with other values, so the order decides what is stored."""
+    tables = base_tables()
+    stay = (date(2024, 5, 1), date(2024, 5, 3))
+    tables["bookings"] = [
+        booking("B1", "G1", 1, *stay, "100.00"),
+        booking("B2", "G2", 2, *stay, "80.00"),
+        booking("B1", "G1", 1, *stay, "70.00"),
+    ]
+    tables["payments"] = [
+        payment("P1", "B1", "10.00"),
+        payment("P2", "B2", "20.00"),
+        payment("P1", "B2", "30.00"),
+        payment("P3", "B1", "5.00", when=datetime(2024, 6, 20)),
+    ]
+    ann = tables["guests"][0]
+    tables["guest_updates"] = [(*ann[:7], points, ann[8]) for points in (700, 800, 900)]
+    folder = write_extracts(spark, str(tmp_path_factory.mktemp("disordered")), tables)
+    for table in SPLIT:
+        rows = pq.read_table(f"{folder}/{table}.parquet")
+        shutil.move(f"{folder}/{table}.parquet", tmp_path_factory.mktemp("whole"))
+        os.makedirs(f"{folder}/{table}.parquet")
+        for i in range(rows.num_rows):
+            file = f"{folder}/{table}.parquet/f{i}.parquet"
+            pq.write_table(rows.slice(i, 1), file)
+            os.utime(file, (1_700_000_000 - 864_000 * i,) * 2)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "streamed,columns,expected",
+    [
+        ("stream_daily_net_revenue_watermarked", "hotel_code, day, payments", [("H1", date(2024, 6, 1), 2)]),
+    ],
+)
+def test_files_written_in_any_order(spark, disordered_extracts, streamed, columns, expected):
+    got = getattr(jobs, f"{streamed}_job")(spark, disordered_extracts)
+    assert _rows(got.selectExpr(*columns.split(", "))) == expected
