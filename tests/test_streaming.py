@@ -150,6 +150,7 @@ def disordered_extracts(spark, tmp_path_factory):
     "streamed,columns,expected",
     [
         ("stream_daily_net_revenue_watermarked", "hotel_code, day, payments", [("H1", date(2024, 6, 1), 2)]),
+        ("stream_fact_payments", "payment_code, int(net_amount)", [("P1", 10), ("P2", 20), ("P3", 5)]),
     ],
 )
 def test_files_written_in_any_order(spark, disordered_extracts, streamed, columns, expected):
