@@ -154,6 +154,7 @@ def disordered_extracts(spark, tmp_path_factory):
         ("stream_load_bookings", "booking_code, int(total_price)", [("B1", 100), ("B2", 80)]),
         ("stream_load_payments", "payment_code, int(amount)", [("P1", 10), ("P2", 20), ("P3", 5)]),
         ("stream_monthly_hotel_revenue", "total_bookings, int(gross_revenue)", [(2, 180)]),
+        ("stream_payment_trends", "transaction_count, int(net_revenue)", [(3, 35)]),
     ],
 )
 def test_files_written_in_any_order(spark, disordered_extracts, streamed, columns, expected):
