@@ -155,6 +155,7 @@ def disordered_extracts(spark, tmp_path_factory):
         ("stream_load_payments", "payment_code, int(amount)", [("P1", 10), ("P2", 20), ("P3", 5)]),
         ("stream_monthly_hotel_revenue", "total_bookings, int(gross_revenue)", [(2, 180)]),
         ("stream_payment_trends", "transaction_count, int(net_revenue)", [(3, 35)]),
+        ("stream_guest_upserts", "guest_code, loyalty_points", [("G1", 900), ("G2", 4999), ("G3", 0)]),
     ],
 )
 def test_files_written_in_any_order(spark, disordered_extracts, streamed, columns, expected):
