@@ -10,14 +10,14 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from innsight.operators import positions
+from innsight.operators import positions, validation
 from innsight.operators.components import connected_components
 from innsight.operators.dedupe import first_per_key, insert_if_absent, last_per_key
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
 from innsight.operators.keys import assign_surrogate_keys, with_row_index
 from innsight.operators.ranking import rank_desc, running_max_before
 from innsight.operators.sketches import frequent_items
-from innsight.operators.validation import judge_candidates, missing_references
+from innsight.operators.validation import judge_candidates, missing_references, with_reference_rules
 from innsight.sources.raw import order_column
 from innsight.sources.store import TableStore
 from innsight.specs import OPERATIONAL
@@ -248,6 +248,36 @@ def test_spark_can_split_a_parent_that_many_rows_name(spark, splitting):
     assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("most_sent", [1_000_000, 0])
+def test_references_are_judged_without_moving_the_rows(spark, monkeypatch, most_sent):
+    """Only distinct values meet the parents' keys, so no join needs all rows of one parent together."""
+    monkeypatch.setattr(validation, "MOST_SENT", most_sent)
+    rows = [("B1", "G1", 1, "PAID"), ("B2", "G9", 1, "PAID"), ("B3", None, 7, "LOST"), ("B4", "G1", None, None), ("B5", "G9", 7, "PAID")]
+    bookings = spark.createDataFrame(rows, "booking_code string, guest_code string, room_id long, status_code string")
+    parents = {
+        "guests": spark.createDataFrame([("G1",), ("7",)], "guest_code string"),
+        "rooms": spark.createDataFrame([(1,)], "room_id long"),
+        "booking_statuses": spark.createDataFrame([("PAID",)], "status_code string"),
+    }
+    judged = with_reference_rules(bookings, OPERATIONAL["bookings"], parents)
+    assert {r.booking_code: r["_rules"] for r in judged.collect()} == {
+        "B1": [],
+        "B2": ["foreign_key:guest_code"],
+        "B3": ["foreign_key:room_id", "foreign_key:status_code"],
+        "B4": [],
+        "B5": ["foreign_key:guest_code", "foreign_key:room_id"],
+    }
+    if most_sent:
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_the_order_of_rows_crosses_the_shuffle_once(spark):
+    df = _ordered(spark, [("a", 1), ("b", 2)], "k string, v int")
+    plan = first_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "min_by" not in plan and "partial_min(struct(_order" in plan
+
+
 def test_rows_are_picked_by_place(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="innsight-places-")
     spark.range(0, 150_000, 1, 2).write.parquet(f"{folder}/t")
