@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from innsight.functions import as_decimal, loyalty_tier, percent, round_div
 from innsight.operators.components import connected_components
 from innsight.operators.intervals import coverage_by_night, overlapping_pairs
+from innsight.operators.lookups import sent_if_few
 from innsight.operators.ranking import rank_desc, running_max_before
 from innsight.operators.sketches import frequent_items
 from innsight.plans.reports import guest_completed_totals
@@ -441,7 +442,7 @@ def agency_versus_direct(bookings: DataFrame, rooms: DataFrame, channels: DataFr
     # Summed per guest first, so that neither direct business nor a large agency is one task's work.
     per_guest = (
         bookings.join(known, "booking_code", "left")
-        .join(rooms.select("room_id", "price_per_night"), "room_id")
+        .join(sent_if_few(rooms.select("room_id", "price_per_night")), "room_id")
         .groupBy(sold_through.alias("sold_through"), F.when(channel == "agency", F.col("_sold.agency_code")).alias("agency_code"), "guest_code")
         .agg(
             F.count("*").alias("_bookings"),
