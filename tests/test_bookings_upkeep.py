@@ -96,10 +96,22 @@ def test_corrections_take_the_last_valid_row_and_keep_fact_ids(spark, tmp_path):
     corrections.correct_bookings(spark, folder, ws.op, "two")
     assert {r.booking_code: r for r in corrections.correct_booking_facts(ws.op, ws.wh, "two").collect()} == found
     assert [r.booking_code for r in ws.wh.read("facts_outside_calendar").collect()] == ["B3"]
+    assert _rows(ws.op.read("corrected_bookings")) == [("B1",), ("B3",), ("B4",)]
     refused = ws.op.read("quarantine/booking_updates").filter("run_id = 'one'").select("rule", "key")
     assert _rows(refused) == [("foreign_key:guest_code", "B2")]
 
 
+def test_only_changed_bookings_are_judged_again(spark, tmp_path):
+    tables = base_tables()
+    first = [booking(f"B{i}", "G1", 1, *STAY, "100.00") for i in range(1, 5)]
+    tables["bookings"] = [*first, first[1], (*first[2][:-1], "late"), booking("B4", "G1", 1, *STAY, "-1.00")]
+    folder, ws = write_extracts(spark, str(tmp_path), tables), new_workspace(spark, "changed")
+    load_operational(spark, folder, ws.op)
+    corrections.correct_bookings(spark, folder, ws.op, "one")
+    judged = ws.op.read("_staging/one/booking_updates").select("booking_code", "notes")
+    assert _rows(judged) == [("B3", "late")]
+
+
 def test_guest_references_depend_on_guest_and_secret_alone(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     bookings, guests, rooms = jobs._op(spark, folder, "bookings", "guests", "rooms")
